@@ -38,11 +38,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a parquet table below the checkpoint root and read it back.
 
-    Iterative jobs call this once per round so plans stay small and a lost
-    executor only costs the current round.
+    Iterative jobs call this once per round: the result is a fresh scan with
+    no lineage, so plans stay small (a reliable ``checkpoint`` would carry the
+    statistics and constraints of the plan it replaces, which grow round after
+    round), and a lost executor only costs the current round.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
