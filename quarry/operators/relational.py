@@ -109,7 +109,10 @@ def broadcast_anti(df: DataFrame, lookup: DataFrame, on: str, lookup_col: str |
     right = lookup.select(F.col(lookup_col or on).alias("__key")).where(F.col("__key").isNotNull()).distinct()
     if broadcast:
         right = F.broadcast(right)
-    return df.join(right, F.col(on) == F.col("__key"), "left_anti")
+    # Rows with a NULL key are kept without joining: in a shuffled join they
+    # would all meet in one task however many there are.
+    absent = df.where(F.col(on).isNotNull()).join(right, F.col(on) == F.col("__key"), "left_anti")
+    return absent.unionByName(df.where(F.col(on).isNull()))
 
 
 def pair_others(df: DataFrame, id_col: str, left: str = "left_id", right: str = "right_id") -> DataFrame:

@@ -169,14 +169,18 @@ def enrollment_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
     Both registries are reduced to distinct ids first, so the left joins can
     never duplicate an enrollment; the student side shares its partitioning
-    with the join, and the small course list is broadcast by size.
+    with the join, and the small course list is broadcast by size. The course
+    join needs no NULL split: it runs as a broadcast or, beyond the size
+    threshold, as a skew-split join under adaptive execution.
     """
     e = enrollments(spark, folder)
     s = students(spark, folder).select(F.col("id").alias("__sid")).distinct()
     c = courses(spark, folder).select(F.col("id").alias("__cid")).distinct()
-    j = e.join(s, F.col("student_id") == F.col("__sid"), "left").join(
-        c, F.col("course_id") == F.col("__cid"), "left"
-    )
+    # Rows without a student id cannot match; joining only the others keeps
+    # every NULL key out of one shuffle partition.
+    with_student = e.where(F.col("student_id").isNotNull()).join(s, F.col("student_id") == F.col("__sid"), "left")
+    no_student = e.where(F.col("student_id").isNull()).withColumn("__sid", F.lit(None).cast("string"))
+    j = with_student.unionByName(no_student).join(c, F.col("course_id") == F.col("__cid"), "left")
     ms, mc = F.col("__sid").isNull(), F.col("__cid").isNull()
     reason = F.when(ms & mc, "both").when(ms, "student").when(mc, "course")
     return j.select("student_id", "course_id", "credits", "enrolled_at", reason.alias("reason")).where(
