@@ -51,7 +51,7 @@ STEPS = 3
 #: Groups with fewer documents are held against the estimates over all.
 MIN_GROUP = 200
 #: Documents further than this from the centre are rejected.
-MAX_DISTANCE = 4.0
+MAX_DISTANCE = 3.5
 
 
 def _flags(members: bytes) -> np.ndarray:
