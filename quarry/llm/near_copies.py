@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.llm.keys import text_key
 from quarry.llm.words import blocks, mix, runs_of
 from quarry.session import materialize
 
@@ -158,11 +159,6 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.binary()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.binary())], names)
 
 
-def text_key(text: Column) -> Column:
-    """Equal for equal texts; NULL counts as empty."""
-    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
-
-
 def connected(links: DataFrame, node: str, low: str) -> DataFrame:
     """The smallest node that each node hangs together with, as ``root``.
 
