@@ -34,8 +34,8 @@ SPLIT_PATTERN = (
 )
 #: Remembered pieces and transducer transitions of a worker; the tables start
 #: anew beyond these sizes, which bounds memory and changes no result.
-MAX_PIECES = 400_000
-MAX_TRANSITIONS = 1_000_000
+MAX_PIECES = 600_000
+MAX_TRANSITIONS = 250_000
 #: A rank above all others: this merge never happens.
 NEVER = 1 << 60
 #: Tokens joined at a time when a text is decoded.
