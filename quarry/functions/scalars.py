@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An optional sign followed by ASCII digits: the shape of a 32-bit integer text.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number with optional fraction and exponent (no NaN or infinity).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = rf"^{DECIMAL}\z"
 
 
 def strip_blanks(col: Column) -> Column:
@@ -92,7 +94,8 @@ def stamp_rows(
     if as_of is None:
         ts = F.localtimestamp()
     else:
-        ts = F.lit(as_of).cast(T.TimestampNTZType())
+        # As text, so that no time zone comes into it.
+        ts = F.lit(as_of.isoformat(sep=" ")).cast(T.TimestampNTZType())
     return df.withColumns({date_col: F.to_date(ts), ts_col: ts})
 
 

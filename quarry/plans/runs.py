@@ -5,7 +5,8 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.plans import exports, genes, registry, svm, tutorial
 
@@ -33,8 +34,11 @@ def _run(spark: SparkSession, steps: list[tuple[str, Job]], folder: str) -> Data
     out = []
     for i, (name, job) in enumerate(steps, start=1):
         t0 = time.perf_counter()
-        rows = job(spark, folder).count()
-        out.append((i, name, int(rows), int((time.perf_counter() - t0) * 1000)))
+        # Everything is computed and written nowhere; a mere count would let
+        # Spark leave out columns, sorts and aggregates.
+        seen = Observation()
+        job(spark, folder).observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+        out.append((i, name, int(seen.get.get("rows", 0)), int((time.perf_counter() - t0) * 1000)))
     return spark.createDataFrame(out, "step int, job string, result_rows bigint, elapsed_ms bigint")
 
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +41,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex}"
 
 
-_scopes: list[list[str]] = []
+#: What the current job of this thread has written so far, if it keeps count.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 @contextmanager
@@ -48,11 +50,11 @@ def scratch_scope() -> Iterator[list[str]]:
     """Collect the paths that :func:`materialize` writes inside the block,
     so the job that made them can remove them with :func:`remove_paths`."""
     made: list[str] = []
-    _scopes.append(made)
+    token = _made.set(made)
     try:
         yield made
     finally:
-        _scopes.pop()
+        _made.reset(token)
 
 
 def remove_paths(spark: SparkSession, paths: list[str]) -> None:
@@ -73,7 +75,8 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     round), and a lost executor only costs the current round.
     """
     path = scratch_path(df.sparkSession, label)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
-    if _scopes:
-        _scopes[-1].append(path)
     return df.sparkSession.read.parquet(path)
