@@ -200,11 +200,17 @@ class PieceIds(dict):
     def __init__(self, transducer: MergeTransducer):
         super().__init__()
         self.transducer = transducer
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= MAX_PIECES:
+        if 2 * len(self) >= MAX_PIECES:
+            # What has not been asked for since the last time is forgotten.
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = tuple(self.transducer.encode(piece.encode()))
+        ids = self.older.pop(piece, None)
+        if ids is None:
+            ids = tuple(self.transducer.encode(piece.encode()))
+        self[piece] = ids
         return ids
 
 

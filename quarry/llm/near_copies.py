@@ -97,8 +97,9 @@ def _links(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     both = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(64, (1 << 22) // len(sets))
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = min(columns, max(64, (1 << 22) // len(sets)))
+    for low in range(0, columns, width or 1):
         a, b = np.searchsorted(column, (low, low + width))
         part = np.zeros((len(sets), width), np.float32)
         part[owner[a:b], column[a:b] - low] = 1
