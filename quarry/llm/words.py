@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are taken together up to so many bytes; a longer text stands alone.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 SPACE = np.zeros(256, bool)
