@@ -2,9 +2,10 @@
 
 The merge ranks are compiled, state by state and only where texts lead, into
 a finite-state transducer over bytes. Its states hold every token boundary
-that can still be the last one, with the tokens chosen up to it; as soon as
-all of them agree on a token, the transition emits it. No token is longer
-than the longest vocabulary entry, so that lookahead is bounded.
+that can still be the last one, with the token before it. Each transition
+gives the token that ends there; the tokens since the last output are emitted
+as soon as only one boundary is left. No token is longer than the longest
+vocabulary entry, so that lookahead is bounded.
 
 What makes this equal to merging by rank: a token sequence is the encoding
 of its bytes exactly when each neighbouring pair of tokens is the encoding
@@ -74,19 +75,21 @@ class MergeTransducer:
             for byte in token:
                 node = self.nodes.setdefault(node << 8 | byte, len(self.nodes) + 1)
             self.ends[node] = rank
+        #: The nodes from which a longer token can be reached.
+        self.inner = {key >> 8 for key in self.nodes}
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.edges: tuple[dict, dict] = ({}, {})
         self.pairs: dict[tuple[int, int], bool] = {}
         self._restart()
 
     def _restart(self) -> None:
-        # A hypothesis: trie node of the bytes since its last boundary, the token before that
-        # boundary, and the tokens up to it that are not emitted yet.
-        start = ((0, -1, ()),)
+        # A hypothesis: trie node of the bytes since its last boundary, and the token before it.
+        start = ((0, -1),)
         self.states = [start]
         self.numbers = {start: 0}
-        self.final: list[tuple[int, ...]] = [()]
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        #: States with one hypothesis: no token up to there can change any more.
+        self.settled: set[int] = set()
+        self.moves: dict[int, tuple[int, int]] = {}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge gives ``token``; None if no merge does."""
@@ -141,37 +144,41 @@ class MergeTransducer:
             self.pairs[before, token] = ok
         return ok
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _move(self, state: int, byte: int) -> tuple[int, int]:
+        """The next state, and the one token that can end at this byte."""
         grown = []
         ended = None
-        for node, before, held in self.states[state]:
+        for node, before in self.states[state]:
             node = self.nodes.get(node << 8 | byte)
             if node is None:
                 continue
-            grown.append((node, before, held))
+            if node in self.inner:
+                grown.append((node, before))
             if ended is None:
                 token = self.ends.get(node)
                 if token is not None and self._fits(before, token):
-                    ended = (0, token, (*held, token))
+                    ended = token
         if ended is None:
             raise ValueError("the vocabulary lacks a single byte")
-        grown.append(ended)
-        agreed = 0
-        for token in grown[0][2]:
-            if any(len(h[2]) <= agreed or h[2][agreed] != token for h in grown):
-                break
-            agreed += 1
-        emitted = ended[2][:agreed]
-        if agreed:
-            grown = [(node, before, held[agreed:]) for node, before, held in grown]
+        grown.append((0, ended))
         key = tuple(grown)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.states)
             self.states.append(key)
-            self.final.append(key[-1][2])
-        self.moves[state << 8 | byte] = number, emitted
-        return number, emitted
+            if len(key) == 1:
+                self.settled.add(number)
+        move = self.moves[state << 8 | byte] = number, ended
+        return move
+
+    def _trace(self, ended: list[int]) -> list[int]:
+        """The tokens that lead to the last byte, given the one that ends at each."""
+        out, at = [], len(ended)
+        while at:
+            token = ended[at - 1]
+            out.append(token)
+            at -= len(self.tokens[token])
+        return out[::-1]
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself a token stays whole."""
@@ -183,33 +190,35 @@ class MergeTransducer:
         if len(self.pairs) > MAX_TRANSITIONS:
             self.pairs.clear()
         out: list[int] = []
+        ended: list[int] = []
         state = 0
-        moves = self.moves
+        moves, settled = self.moves, self.settled
         for byte in piece:
-            move = moves.get(state << 8 | byte) or self._move(state, byte)
-            state = move[0]
-            if move[1]:
-                out += move[1]
-        out += self.final[state]
-        return out
+            state, token = moves.get(state << 8 | byte) or self._move(state, byte)
+            ended.append(token)
+            if state in settled:
+                out += self._trace(ended)
+                ended.clear()
+        return out + self._trace(ended)
 
 
 class PieceIds(dict):
-    """Token ids of pieces of text, worked out when first asked for."""
+    """Token ids of pieces of text, as the bytes of 32-bit integers, worked out
+    when first asked for."""
 
     def __init__(self, transducer: MergeTransducer):
         super().__init__()
         self.transducer = transducer
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         if 2 * len(self) >= MAX_PIECES:
             # What has not been asked for since the last time is forgotten.
             self.older = dict(self)
             self.clear()
         ids = self.older.pop(piece, None)
         if ids is None:
-            ids = tuple(self.transducer.encode(piece.encode()))
+            ids = array("i", self.transducer.encode(piece.encode())).tobytes()
         self[piece] = ids
         return ids
 
@@ -287,15 +296,12 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", into: str =
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         pieces = _piece_ids(ranks.value)
-        ids = array("i")
+        ids = []
         ends = [0]
         for item in texts:
-            item = item.as_py()
-            if item:
-                for found in map(pieces.__getitem__, split_text(item)):
-                    ids.extend(found)
-            ends.append(len(ids))
-        values = pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32())
+            ids.append(b"".join(map(pieces.__getitem__, split_text(item.as_py() or ""))))
+            ends.append(ends[-1] + len(ids[-1]) // 4)
+        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return df.withColumn(into, encode(F.col(f"`{text}`")))
