@@ -108,7 +108,7 @@ def broadcast_anti(df: DataFrame, lookup: DataFrame, on: str, lookup_col: str |
     a NULL value are kept, since NULL equals nothing."""
     right = lookup.select(F.col(lookup_col or on).alias("__key")).where(F.col("__key").isNotNull()).distinct()
     if broadcast:
-        right = F.broadcast(right)
+        return df.join(F.broadcast(right), F.col(on) == F.col("__key"), "left_anti")
     # Rows with a NULL key are kept without joining: in a shuffled join they
     # would all meet in one task however many there are.
     absent = df.where(F.col(on).isNotNull()).join(right, F.col(on) == F.col("__key"), "left_anti")
@@ -133,14 +133,17 @@ def concat_reduce(df: DataFrame, col: str, sep: str = ",", by: Sequence[str] = (
     """Join the non-NULL values of ``col`` with ``sep`` in ascending order.
 
     One row per group of ``by`` (one row overall without it). A group without
-    values gives NULL. The whole group's text ends up in one value, which is
-    what the operation means; partial aggregation runs before the shuffle.
+    values gives NULL. Equal values are counted before they meet, so only the
+    distinct ones are collected and sorted; the joined text of a group is one
+    value, which is what the operation means.
     """
-    joined = F.array_join(F.array_sort(F.collect_list(F.col(col))), sep)
-    value = F.when(F.count(F.col(col)) > 0, joined).alias(out)
-    if by:
-        return df.groupBy(*by).agg(value)
-    return df.agg(value)
+    counted = df.groupBy(*by, F.col(col).alias("__value")).agg(F.count(F.lit(1)).cast("int").alias("__n"))
+    held = F.when(F.col("__value").isNotNull(), F.struct("__value", "__n"))
+    runs = F.transform(
+        F.array_sort(F.collect_list(held)),
+        lambda run: F.array_join(F.array_repeat(run["__value"], run["__n"]), sep),
+    )
+    return counted.groupBy(*by).agg(F.when(F.count("__value") > 0, F.array_join(runs, sep)).alias(out))
 
 
 def top_per_group(

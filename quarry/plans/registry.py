@@ -22,6 +22,7 @@ from quarry.functions.scalars import (
     stamp_rows,
 )
 from quarry.operators import relational as R
+from quarry.operators.profiling import column_overlaps, profile_columns
 from quarry.session import scratch_path
 from quarry.sources.tables import read_named
 
@@ -292,3 +293,46 @@ def title_topic_lcs(spark: SparkSession, folder: str) -> DataFrame:
 
     out = lcs_pairs(courses(spark, folder), "title", "topic", out="lcs")
     return out.select("id", "lcs")
+
+
+def student_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each student's courses with title, teacher, the most credits given and
+    the first enrollment. Enrollments are reduced to one row per student and
+    course before they meet the registry and the catalogue."""
+    taken = (
+        enrollments(spark, folder).where("student_id IS NOT NULL AND course_id IS NOT NULL")
+        .groupBy("student_id", "course_id")
+        .agg(F.max(parse_int32(F.col("credits"))).alias("credits"), F.min("enrolled_at").alias("first_enrolled"))
+    )
+    people = students(spark, folder).groupBy(F.col("id").alias("student_id")).agg(F.max("name").alias("name"))
+    catalogue = courses(spark, folder).groupBy(F.col("id").alias("course_id")).agg(F.max(F.struct("title", "teacher")).alias("course"))
+    return taken.join(catalogue, "course_id").join(people, "student_id").select(
+        "student_id", "course_id", "name", "course.title", "course.teacher", "credits", "first_enrolled"
+    )
+
+
+STUDENT_TRANSCRIPTS_SQL = r"""
+WITH taken AS (
+  SELECT student_id, course_id, min(enrolled_at) AS first_enrolled,
+    max(CASE WHEN regexp_full_match(trim(credits), '[+-]?[0-9]+') THEN TRY_CAST(trim(credits) AS INTEGER) END) AS credits
+  FROM enrollments GROUP BY student_id, course_id)
+SELECT student_id, course_id, s.name, c.title, c.teacher, credits, first_enrolled
+FROM taken JOIN students s ON s.id = student_id JOIN courses c ON c.id = course_id
+"""
+
+
+def _registry_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    return {name: read_named(spark, folder, name) for name in names}
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs, distinct values and heaviest value of every column."""
+    return profile_columns(_registry_tables(spark, folder, ["courses", "students", "enrollments", "employees", "student_genes"]))
+
+
+def joinable_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of text columns that share values, with the size of the overlap:
+    foreign keys that a few dirty rows hide from exact inclusion."""
+    tables = _registry_tables(spark, folder, ["courses", "students", "enrollments", "student_genes"])
+    texts = {name: df.select(*(c for c, kind in df.dtypes if kind == "string")) for name, df in tables.items()}
+    return column_overlaps(texts).where("struct(left_table, left_column) < struct(right_table, right_column)")

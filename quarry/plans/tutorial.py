@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.scalars import append_constants, stringify
+from quarry.functions.scalars import append_constants, format_records, stringify
 from quarry.operators import relational as R
 from quarry.sources.tables import generate_rows, read_named
 
@@ -199,3 +199,14 @@ def employee_frame_schema() -> T.StructType:
             T.StructField("company", T.StringType()),
         ]
     )
+
+
+def pet_display_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee row shown as an object of a custom type would be."""
+    return format_records(employees(spark, folder), "Pet(name=%s, age=%s) is cute", ["name", "age"]).select("text")
+
+
+PET_DISPLAY_TEXT_SQL = """
+SELECT 'Pet(name=' || coalesce(name, 'null') || ', age=' || coalesce(CAST(age AS VARCHAR), 'null') || ') is cute' AS text
+FROM employees
+"""
