@@ -204,7 +204,9 @@ def fit_norms(vectors: DataFrame) -> DataFrame:
 
     The first core is what lies nearest the medians; each step then keeps
     the nearest ``CORE_SHARE`` of the group by the distance so far. All rows
-    of all groups take part in every step.
+    of all groups take part in every step. The norms and limits of all groups
+    are written before rows meet them, so that Spark knows their size and
+    sends them to the rows, however many of these belong to one group.
     """
     size, x = len(MEASURES), F.col("vector")
     floors = [1 / s**2 for s in MEASURES.values()]
@@ -214,11 +216,10 @@ def fit_norms(vectors: DataFrame) -> DataFrame:
     )
     for _ in range(STEPS):
         norms = materialize(norms, "norms")
-        measured = vectors.join(norms, "group").select(
-            "group", "vector", distance(x, F.col("centre"), F.col("inverse")).alias("distance")
-        )
-        limits = measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        norms = _estimates(measured.join(limits, "group").where(F.col("distance") <= F.col("limit")))
+        far = distance(x, F.col("centre"), F.col("inverse"))
+        limits = vectors.join(norms, "group").groupBy("group").agg(F.percentile_approx(far, CORE_SHARE, 1000).alias("limit"))
+        limited = materialize(norms.select("group", "centre", "inverse").join(limits, "group"), "limits")
+        norms = _estimates(vectors.join(limited, "group").where(far <= F.col("limit")).select("group", "vector"))
     return materialize(norms, "norms")
 
 
