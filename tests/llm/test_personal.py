@@ -31,6 +31,7 @@ def plain_spans(text):
 
 ODD = [
     None, "", "@", "a@b", "a@b.c_d@e.f@g.h", "..a@-.-. x", "1.2.3.4.5.6.7.8.9", "001.2.3.255 256.1.1.1",
+    "10.0.0.1 192.168.0.7, 0.0.0.0 000.00.0.010 0.0.0.256 1.0.0300.2", "0" * 4000 + ".0.0.0 0.0.0." + "0" * 4000 + "300",
     "🙂 é a.b+c@d-e.example.org, +1 (017) 555-7713 +", "4111 1111-1111 1111 4111111111111111 1",
     "4" * 30_000, "a" * 100_000 + "@", "1.2." * 9000, "+1" + " " * 5000 + "2 +++1234567-8", "a@b.c" * 3000, "12 " * 20_000,
 ]
@@ -38,7 +39,7 @@ ODD = [
 
 def test_fixed_spans_equal_the_plain_rules(spark):
     rng = random.Random(4)
-    parts = ["a", "@", ".", "b-c", "1", "23", "255", "4111111111111111", " ", "-", "+", "(", ")", "é", "🙂", "%", "_", "300"]
+    parts = ["a", "@", ".", "b-c", "0", "1", "23", "255", "4111111111111111", " ", "-", "+", "(", ")", "é", "🙂", "%", "_", "300"]
     texts = ODD + ["".join(rng.choice(parts) for _ in range(rng.randint(1, 40))) for _ in range(1500)]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
     for row in df.select("id", personal.fixed_spans(F.col("text")).alias("s")).collect():
