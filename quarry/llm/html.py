@@ -3,8 +3,10 @@
 Navigation, adverts and the like go first, by element and by name. Each node
 that remains has a density: its characters for each tag, lowered where links
 hold much of them. The node whose children have the largest sum of densities
-holds the article; parts beside the way from the body down to it belong to
-the article too if they are as dense as the thinnest node on that way.
+is the core of the article. From there the way leads up: to the end of an
+article element, and on for as long as there is text beside it and not only
+links. All that lies below belongs to the article, but for lists of links
+beside the way.
 """
 
 from __future__ import annotations
@@ -49,12 +51,15 @@ CLOSES = {
 }
 #: Elements nested deeper than this are taken as siblings, as browsers do.
 MAX_DEPTH = 512
+#: A block of so many characters is text of its own, and no label or notice.
+SENTENCE = 80
+NO_HEADING = 7
 #: A closing tag looks no further than these for its start.
 BORDERS = frozenset("html body article main td th table".split())
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "dropped", "chars", "tags", "link_chars", "link_tags", "children", "density")
+    __slots__ = ("tag", "parent", "dropped", "chars", "tags", "link_chars", "link_tags", "children", "density", "heading")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
@@ -62,6 +67,8 @@ class _Node:
         self.tags = 1
         self.children: list[_Node] = []
         self.density = 0.0
+        #: The highest heading in it, 1 to 6.
+        self.heading = int(tag[1]) if re.fullmatch("h[1-6]", tag) else NO_HEADING
 
 
 def _is_dropped(tag: str, attributes: str, inside: bool) -> bool:
@@ -162,6 +169,8 @@ def _set_densities(nodes: list[_Node]) -> None:
         if node.parent and not node.dropped:
             for name in ("chars", "tags", "link_chars", "link_tags"):
                 setattr(node.parent, name, getattr(node.parent, name) + getattr(node, name))
+            if node.chars:
+                node.parent.heading = min(node.parent.heading, node.heading)
     body = nodes[0]
     body_links = body.link_chars / max(body.chars, 1)
     for n in nodes:
@@ -174,24 +183,48 @@ def _set_densities(nodes: list[_Node]) -> None:
         n.density = n.chars / n.tags * max(math.log(max(share, 1.0)) / math.log(max(base, 1.0) + 1.0), 0.0)
 
 
+def _goes_on(node: _Node) -> bool:
+    """Whether a part beside the article's core shows that the article is larger."""
+    if node.heading == 1:
+        return True
+    is_text = node.heading < NO_HEADING or node.tag in ("p", "blockquote", "pre") or node.chars >= SENTENCE
+    return is_text and 2 * node.link_chars < node.chars
+
+
+def _is_link_list(node: _Node) -> bool:
+    """Many links and little else; a title or a line with the author's link is none."""
+    return node.heading > 1 and node.link_tags > 2 and 2 * node.link_chars >= node.chars
+
+
+def _way_up(core: _Node) -> list[_Node]:
+    """The nodes from the core up to the one that holds the whole article."""
+    way = [core]
+    while way[-1].parent:
+        way.append(way[-1].parent)
+    last = next((i for i, n in enumerate(way) if n.tag == "article"), 0)
+    for i in range(last + 1, len(way)):
+        beside = [c for c in way[i].children if c is not way[i - 1] and c.chars and not c.dropped]
+        own = way[i].chars - way[i - 1].chars - sum(c.chars for c in beside)
+        if own >= SENTENCE or any(map(_goes_on, beside)):
+            last = i
+        elif beside:
+            break
+    return way[: last + 1]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks of text, one on each line."""
     nodes, blocks = _parse(page or "")
     if not blocks:
         return ""
     _set_densities(nodes)
-    best = max(nodes, key=lambda n: sum(c.density for c in n.children))
-    way, node = set(), best
-    while node:
-        way.add(id(node))
-        node = node.parent
-    least = min(n.density for n in nodes if id(n) in way)
-    chosen: dict[int, bool] = {id(best): True}
+    core = max(nodes, key=lambda n: sum(c.density for c in n.children))
+    way = {id(n) for n in _way_up(core)}
+    chosen: dict[int, bool] = {}
     for n in nodes:  # parents come first
-        if id(n) not in chosen:
-            above = chosen.get(id(n.parent), False) if n.parent else False
-            chosen[id(n)] = above or (id(n) not in way and n.density >= least)
-    # Text that stands in a node on the way itself is part of no subtree.
+        above = n.parent is not None and chosen[id(n.parent)]
+        beside = above and id(n.parent) in way and n.parent is not core
+        chosen[id(n)] = id(n) in way or (above and not (beside and _is_link_list(n)))
     found = [text for n, text in blocks if chosen[id(n)]]
     return "\n".join(found or [text for _, text in blocks])
 

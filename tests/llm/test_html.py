@@ -27,6 +27,19 @@ def test_page_without_article_element():
     assert main_text(page) == f"{LONG}\n{LONG}.\n{LONG}!"
 
 
+def test_whole_article_in_nested_parts():
+    five = "".join(f"<p>{LONG} {i}</p>" for i in range(5))
+    lines = "\n".join(f"{LONG} {i}" for i in range(5))
+    links = "".join(f'<li><a href="/{i}">Section {i}</a></li>' for i in range(30))
+    assert main_text(f"<article><h1>Title</h1><div>{five}</div></article>") == f"Title\n{lines}"
+    parts = f"<section><h2>One</h2>{five}{five}</section><ul>{links}</ul><section><h2>Two</h2><p>{LONG}</p></section>"
+    want = f"Title\nBy Ann\nOne\n{lines}\n{lines}\nTwo\n{LONG}"
+    head = '<div><h1><a href="/">Title</a></h1></div><div>By <a href="/ann">Ann</a></div>'
+    for outer in ("article", "div"):
+        page = f"<body><ul>{links}</ul><div><{outer}>{head}<div><div>{parts}</div></div></{outer}></div><div>Small print</div></body>"
+        assert main_text(page) == want
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("plain words", "plain words"), ("<p>", ""), ("<", "<"), ("a < b", "a < b"), ('<p class="x>open', "open"),
     ("<p>one</p></p></div>two", "one\ntwo"), ("<script>never closed <p>x</p>", ""), ("<!-- never closed <p>x</p>", ""), ("<nav>only</nav>", ""),
