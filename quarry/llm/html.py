@@ -1,6 +1,7 @@
 """The main text of web pages by composite text density.
 
-Navigation, adverts and the like go first, by element and by name. Each node
+Navigation, adverts and the like go first, by element and by name; a name
+does not count where the article itself or most of the text is inside. Each node
 that remains has a density: its characters for each tag, lowered where links
 hold much of them. The node whose children have the largest sum of densities
 is the core of the article. From there the way leads up: to the end of an
@@ -35,13 +36,22 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var br img wbr".split()
 )
 #: Elements that hold no part of an article, and words in the class, id or
-#: role of others that say the same.
-DROPPED = RAW | frozenset("head nav footer aside form button select dialog menu svg object canvas audio video".split())
+#: role of others that say the same. Names, and forms, can also be those of a
+#: frame around the whole page.
+DROPPED = RAW | frozenset("head nav footer aside button select dialog menu svg object canvas audio video".split())
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter "
     "notice notices pagination popup promo related search share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Parts with these names can hold more text than the article. Only a frame
+#: around the page has its title inside, too.
+WORDY_NAMES = frozenset(
+    "ad ads advert advertisement adverts comment comments consent cookie cookies disqus newsletter notice notices "
+    "promo related sponsor sponsored".split()
+)
+#: With one of these in its name, a header is that of the article.
+ARTICLE_NAMES = frozenset("article entry post story".split())
 KEPT = frozenset("html body main article".split())
 #: An open element that the start of another one closes, up to a border.
 CLOSES = {
@@ -59,10 +69,12 @@ BORDERS = frozenset("html body article main td th table".split())
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "dropped", "chars", "tags", "link_chars", "link_tags", "children", "density", "heading")
+    __slots__ = ("tag", "parent", "dropped", "chars", "tags", "link_chars", "link_tags", "children", "density", "heading", "names")
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool):
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool, names: frozenset[str] = frozenset()):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        #: What speaks against it.
+        self.names = names
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
         self.children: list[_Node] = []
@@ -74,12 +86,18 @@ class _Node:
 def _is_dropped(tag: str, attributes: str, inside: bool) -> bool:
     if tag in KEPT:
         return False
-    if tag in DROPPED or (tag == "header" and not inside):
-        return True
+    return tag in DROPPED or (tag == "header" and not inside) or bool(attributes and HIDDEN.search(attributes))
+
+
+def _names_against(tag: str, attributes: str, inside: bool) -> frozenset[str]:
+    """The words that say that an element is no part of an article."""
+    form = frozenset(("form",) if tag == "form" else ())
     if not attributes:
-        return False
+        return form
     names = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found))).lower()
-    return not DROPPED_NAMES.isdisjoint(re.split(r"[\s_-]+", names)) or bool(HIDDEN.search(attributes))
+    words = frozenset(re.split(r"[\s_-]+", names))
+    against = words & DROPPED_NAMES
+    return form | (against - {"header"} if inside or words & ARTICLE_NAMES else against)
 
 
 def _parse(page: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
@@ -154,7 +172,8 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
         if tag == "body" and len(open_) > 1 and open_[-1].tag == "head":
             leave(len(open_) - 1)
         node = open_[-1]
-        child = _Node(tag, node, node.dropped or _is_dropped(tag, attributes, articles > 0))
+        inside = articles > 0
+        child = _Node(tag, node, node.dropped or _is_dropped(tag, attributes, inside), _names_against(tag, attributes, inside))
         nodes.append(child)
         node.children.append(child)
         if tag not in VOID and len(open_) < MAX_DEPTH:
@@ -164,6 +183,43 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
     return nodes, blocks
 
 
+def _drop_named(nodes: list[_Node]) -> None:
+    """Drop elements by their names, but not those that hold the article."""
+    if not any(n.names for n in nodes):
+        return
+    plain = {id(n): max(n.chars - n.link_chars, 0) for n in nodes}
+    titled = {id(n) for n in nodes if n.heading == 1 and n.chars}
+    named: set[int] = set()
+    free = 0
+    for n in nodes:  # parents come first
+        if (n.names and n.tag not in KEPT) or id(n.parent) in named:
+            named.add(id(n))
+        else:
+            free += plain[id(n)]
+    for n in reversed(nodes):
+        if n.parent:
+            plain[id(n.parent)] += plain[id(n)]
+            if id(n) in titled:
+                titled.add(id(n.parent))
+    holders: set[int] = set()
+    articles = [n for n in nodes if n.tag in ("article", "main") and not n.names and plain[id(n)]]
+    article = max(articles, key=lambda n: plain[id(n)], default=None)
+    if article and plain[id(article)] > free:
+        while article:
+            holders.add(id(article))
+            article = article.parent
+    for n in nodes:
+        if n.parent and n.parent.dropped:
+            n.dropped = True
+        elif n.names and n.tag not in KEPT:
+            most = 2 * plain[id(n)] > plain[id(nodes[0])]
+            if n.names & WORDY_NAMES:
+                holds = id(n) in titled and (most or id(n) in holders)
+            else:
+                holds = id(n) in holders or (most and (not articles or id(n) in titled))
+            n.dropped = n.dropped or not holds
+
+
 def _set_densities(nodes: list[_Node]) -> None:
     for node in reversed(nodes):
         if node.parent and not node.dropped:
@@ -217,6 +273,8 @@ def main_text(page: str | None) -> str:
     nodes, blocks = _parse(page or "")
     if not blocks:
         return ""
+    _drop_named(nodes)
+    blocks = [(n, text) for n, text in blocks if not n.dropped]
     _set_densities(nodes)
     core = max(nodes, key=lambda n: sum(c.density for c in n.children))
     way = {id(n) for n in _way_up(core)}

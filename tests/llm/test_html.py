@@ -40,6 +40,27 @@ def test_whole_article_in_nested_parts():
         assert main_text(page) == want
 
 
+@pytest.mark.parametrize("frame", [
+    '<div id="page" class="with-sidebar">', '<form action="/page.aspx">', '<div class="comments-open">', '<form><div class="header-fixed no-sidebar">',
+])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_names_of_frames_around_the_page(frame, element):
+    page = f"""<body>{frame}<div class="site-header"><p>{LONG}</p></div><form class="search"><p>Find</p></form>
+    <{element}><div class="article-header"><h1>Title</h1></div><p>{LONG}</p><p>{LONG}.</p><p>{LONG}!</p></{element}>
+    <div class="sidebar"><p>{LONG}</p></div></div></form>"""
+    assert main_text(page) == f"Title\n{LONG}\n{LONG}.\n{LONG}!"
+
+
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_comments_longer_than_the_article(element):
+    replies = f'<article class="comment-body"><p>{LONG}</p></article><article><p>{LONG}</p></article>' * 9
+    page = f'<body><{element}><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></{element}><div id="comments"><h2>18 replies</h2>{replies}</div>'
+    assert main_text(page) == f"Title\n{LONG}\n{LONG}"
+    page = f'<body><div class="with-sidebar">{page[6:]}</div>'
+    assert main_text(page) == f"Title\n{LONG}\n{LONG}"
+    assert main_text(f'<div class="ad">{LONG}</div><{element}><h1>Title</h1><p>Short</p></{element}>') == "Title\nShort"
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("plain words", "plain words"), ("<p>", ""), ("<", "<"), ("a < b", "a < b"), ('<p class="x>open', "open"),
     ("<p>one</p></p></div>two", "one\ntwo"), ("<script>never closed <p>x</p>", ""), ("<!-- never closed <p>x</p>", ""), ("<nav>only</nav>", ""),
