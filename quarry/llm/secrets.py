@@ -2,8 +2,9 @@
 
 Patterns propose candidates. Each value is then counted over the whole
 corpus: a key that one owner holds looks live, one that many owners hold in
-many repositories was copied from a manual. Only digests of the values are
-compared and moved.
+texts of their own was copied from a manual. A mirrored text says nothing
+about its keys, so equal texts count once. Only digests of values and texts
+are compared and moved.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.keys import text_key
 from quarry.llm.spans import find_spans, free_of, in_order, of_kind, written
 from quarry.session import materialize
 
@@ -48,18 +50,25 @@ def _secret(span: Column) -> Column:
 
 
 def ownership(holdings: DataFrame) -> DataFrame:
-    """How many repositories and owners hold each ``digest``.
+    """How many different texts, repositories and owners hold each ``digest``.
 
-    Copies within a repository are merged before anything is moved, so a
-    value that a third of all texts holds is no heavier than others.
+    An owner who holds all texts with a value counts as its only one, since
+    the others hold mirrors. Copies within a repository are merged before
+    anything is moved, so a value that a third of all texts holds is no
+    heavier than others.
     """
-    once = holdings.groupBy("digest", "repository", "owner").agg(F.count(F.lit(1)).alias("copies"))
+    once = holdings.groupBy("digest", "text_key", "repository", "owner").agg(F.count(F.lit(1)).alias("copies"))
     known = lambda c: F.struct(c)  # counts NULL as an owner of its own
-    return once.groupBy("digest").agg(
+    totals = once.groupBy("digest").agg(
+        F.count_distinct("text_key").alias("texts"),
         F.count_distinct(known("repository")).alias("repositories"),
-        F.count_distinct(known("owner")).alias("owners"),
+        F.count_distinct(known("owner")).alias("holders"),
         F.sum("copies").alias("copies"),
     )
+    by_owner = once.groupBy("digest", "owner").agg(F.count_distinct("text_key").alias("own"))
+    most = by_owner.groupBy("digest").agg(F.max("own").alias("most"))
+    owners = F.when(F.col("most") == F.col("texts"), 1).otherwise(F.col("holders"))
+    return totals.join(most, "digest").withColumn("owners", owners).drop("holders", "most")
 
 
 def secret_spans(docs: DataFrame, repository: str, owner: str, text: str = "text") -> DataFrame:
@@ -76,16 +85,17 @@ def secret_spans(docs: DataFrame, repository: str, owner: str, text: str = "text
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text), F.lit(0).alias("_"))
     found = (
         docs.select(
-            row.alias("row"), F.col(f"`{repository}`").alias("repository"), F.col(f"`{owner}`").alias("owner"),
+            row.alias("row"), F.col(f"`{repository}`").alias("repository"), F.col(f"`{owner}`").alias("owner"), text_key(content).alias("text_key"),
             fixed_spans(content).alias("fixed"), candidates.alias("more"),
         )
         .withColumn("more", free_of(F.col("more"), F.col("fixed")))
-        .select("row", "repository", "owner", light(F.col("fixed")).alias("fixed"), light(F.col("more")).alias("more"))
+        .select("row", "repository", "owner", "text_key", light(F.col("fixed")).alias("fixed"), light(F.col("more")).alias("more"))
         .withColumn("id", F.monotonically_increasing_id())
     )
     # Written once, so that the ids stay the same whatever is run again.
     found = materialize(found, "secrets")
-    held = found.select("id", "repository", "owner", F.explode(F.concat("fixed", "more")).alias("span")).select("id", "repository", "owner", "span.digest")
+    holder = ["id", "repository", "owner", "text_key"]
+    held = found.select(*holder, F.explode(F.concat("fixed", "more")).alias("span")).select(*holder, "span.digest")
     live = (
         held.select("id", "digest").distinct()
         .join(ownership(held.drop("id")).where(F.col("owners") <= MAX_OWNERS), "digest")

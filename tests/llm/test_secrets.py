@@ -54,3 +54,19 @@ def test_copied_examples_are_told_from_live_ones(spark):
     assert not by_id[3].added_spans
     assert [s.start for s in by_id[4].added_spans] == [25]
     assert secrets.secret_spans(df.where("doc_id > 9"), "repo", "owner").count() == 0
+
+
+def test_mirrored_texts_count_once(spark):
+    live, spread, token = "d" * 30, "0b" * 15, f"ghp_{'z' * 20}"
+    rows = [
+        # One text in three places, and another one of its first owner.
+        *((i, f"token = {live} {token}", owner) for i, owner in enumerate(["bob", "ann", None])), (3, f"again {live}", "bob"),
+        # Two texts of two owners, one of them mirrored.
+        (4, f"one {spread}", "ann"), (5, f"one {spread}", "bob"), (6, f"two {spread}", "eve"),
+    ]
+    df = spark.createDataFrame(rows, "doc_id int, text string, owner string")
+    out = {r.doc_id: r for r in secrets.secret_spans(df, "owner", "owner").collect()}
+    for i in range(3):
+        assert [s.kind for s in out[i].live_spans] == ["assign", "hex", "prefixed"] and len(out[i].added_spans) == 1
+    assert [s.kind for s in out[3].live_spans] == ["hex"]
+    assert not any(out[i].live_spans for i in (4, 5, 6))
