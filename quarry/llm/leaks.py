@@ -62,8 +62,9 @@ def index_items(items: DataFrame, item: str, text: str = "text") -> tuple[DataFr
     """The items with fingerprint and weighted 5-grams, and where each 5-gram
     stands in them.
 
-    A 5-gram weighs one divided by the number of items that hold it. Items
-    without text or with fewer than five words can't be found.
+    A 5-gram weighs the less the more items hold it. The mean weight in each
+    item is 1, which is also what a 5-gram of no item weighs. Items without
+    text or with fewer than five words can't be found.
     """
     grams = items.select(F.col(f"`{item}`").alias("item"), let(words_of(F.col(f"`{text}`")), lambda w: F.struct(F.size(w).alias("n"), grams_of(w).alias("grams"))).alias("x"))
     grams = materialize(
@@ -73,8 +74,9 @@ def index_items(items: DataFrame, item: str, text: str = "text") -> tuple[DataFr
     held = places.select("entry", "gram").distinct()
     weights = held.groupBy("gram").agg((1 / F.count(F.lit(1))).alias("weight"))
     weighted = held.join(weights, "gram").groupBy("entry").agg(
-        F.collect_list("gram").alias("item_grams"), F.collect_list("weight").alias("weights")
+        F.collect_list("gram").alias("item_grams"), F.collect_list("weight").alias("weights"), F.avg("weight").alias("mean")
     )
+    weighted = weighted.select("entry", "item_grams", F.transform("weights", lambda w: w / F.col("mean")).alias("weights"))
     known = grams.withColumn("item_print", fingerprint(F.col("grams"))).drop("grams").join(weighted, "entry")
     return materialize(known, "items"), places.select("gram", "at", "n").distinct()
 

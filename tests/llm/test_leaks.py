@@ -47,6 +47,16 @@ def test_all_similar_windows_are_found(spark):
     assert leaks.drop_leaks(df, known.where("item < 0"), "item").count() == len(rows)
 
 
+def test_items_that_share_their_text(spark):
+    words = [f"w{i}" for i in range(60)]
+    edited = [*words[:30], "changed", *words[31:]]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words))], "item int, text string")
+    docs = spark.createDataFrame([(1, " ".join(edited)), (2, "another text of more than five words")], "doc int, text string")
+    found = {r.item: round(r.similarity, 6) for r in leaks.find_leaks(docs, items, "item").collect()}
+    assert found == dict.fromkeys((1, 2), round(51 / 61, 6))
+    assert [r.doc for r in leaks.drop_leaks(docs, items, "item").collect()] == [2]
+
+
 def test_blocks_reach_the_radius():
     assert sum(leaks.BLOCKS) == 64 and leaks.RADIUS == 17
     assert len(set(leaks._block_flips(11))) == 1 + 11 + 55
