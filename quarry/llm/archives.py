@@ -170,11 +170,12 @@ def write_warc(records: DataFrame, path: str, key: str = "file_key", least_bytes
     Of records with equal payloads of at least ``least_bytes``, the one with
     the smallest ``key`` is the response that the others revisit; shorter
     ones are all responses. If that key itself repeats, each of its records
-    is a response. Records with an ``error`` are left out.
+    is a response. A record with an ``error`` becomes a metadata record that
+    holds the error.
     """
-    good = records.where(F.col("error").isNull())
+    failed = F.col("error").isNotNull()
     size = F.octet_length("payload")
-    firsts = good.where(size >= least_bytes).groupBy("payload_digest").agg(F.min(key).alias("_first"))
+    firsts = records.where(~failed).where(size >= least_bytes).groupBy("payload_digest").agg(F.min(key).alias("_first"))
     revisit = F.col("_first").isNotNull() & ~F.col(key).eqNullSafe(F.col("_first"))
     identity = lambda c: F.concat(F.lit("<urn:uuid:"), F.regexp_replace(F.md5(c.cast("string").cast("binary")), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
     safe = lambda c: F.regexp_replace(c, r"[\r\n]+", " ")
@@ -182,6 +183,15 @@ def write_warc(records: DataFrame, path: str, key: str = "file_key", least_bytes
     def line(name: str, value: Column) -> Column:
         return F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))).otherwise("")
 
+    note = F.concat(
+        F.lit("WARC/1.1\r\nWARC-Type: metadata\r\n"),
+        line("WARC-Record-ID", identity(F.concat_ws(" ", F.lit("error"), F.col(key).cast("string"), "error"))),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("ARC-Record-Key", safe(F.col(key).cast("string"))),
+        line("Content-Type", F.lit("text/plain")),
+        line("Content-Length", F.octet_length("error")),
+        F.lit("\r\n"), F.col("error"),
+    )
     length = F.octet_length("head") + F.when(revisit, 0).otherwise(size)
     fields = F.concat(
         F.lit("WARC/1.1\r\n"),
@@ -201,7 +211,7 @@ def write_warc(records: DataFrame, path: str, key: str = "file_key", least_bytes
         F.lit("\r\n"),
     )
     block = F.concat(F.col("head").cast("string"), F.when(revisit, "").otherwise(F.col("payload").cast("string")))
-    rows = good.join(firsts, "payload_digest", "left").select(F.concat(fields, block).alias("value"))
+    rows = records.join(firsts, "payload_digest", "left").select(F.when(failed, note).otherwise(F.concat(fields, block)).alias("value"))
     rows.write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
 
 
@@ -219,17 +229,20 @@ def archive_digests(spark: SparkSession, archives: DataFrame, key: str, path: st
     """Convert ARC files into WARC files at ``path``, read these, and tell
     for each record its full payload's length and digest, and what it revisits.
 
-    Lengths and digests of responses are taken from the bytes read back.
+    Lengths and digests of responses are taken from the bytes read back. Where
+    an ARC file can't be read on, a row of the type ``metadata`` has its key
+    alone. A WARC file that can't be read back is an error.
     """
     write_warc(read_arc(archives, key), path)
     back = read_warc(spark, path)
-    response = F.col("record_type") == "response"
+    response, note = F.col("record_type") == "response", F.col("record_type") == "metadata"
     kind = dict(archives.dtypes)[key]
     digest = F.transform(F.array(F.sha1("payload")), hex_to_base32)[0]
-    return back.where(F.col("error").isNull()).select(
-        F.col("record_key").cast(kind).alias(key),
-        F.when(response, F.octet_length("payload")).otherwise(F.col("declared_bytes")).cast("long").alias("payload_bytes"),
-        F.when(response, digest).otherwise(F.col("declared_digest")).alias("payload_digest"),
+    lost = F.raise_error(F.concat(F.lit("unreadable WARC file: "), "error")).cast("string")
+    return back.select(
+        F.when(F.col("error").isNotNull(), lost).otherwise(F.col("record_key")).cast(kind).alias(key),
+        F.when(response, F.octet_length("payload")).when(~note, F.col("declared_bytes")).cast("long").alias("payload_bytes"),
+        F.when(response, digest).when(~note, F.col("declared_digest")).alias("payload_digest"),
         "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"),
     )

@@ -50,3 +50,12 @@ def test_archives_round_trip(spark, tmp_path):
     assert archives.archive_digests(spark, none, "id", str(tmp_path / "none")).count() == 0
     archives.write_warc(archives.read_arc(df, "id"), str(tmp_path / "long"), least_bytes=4)
     assert archives.read_warc(spark, str(tmp_path / "long")).where("record_type = 'revisit'").count() == 2
+
+
+def test_unreadable_archives_leave_a_row(spark, tmp_path):
+    good = V1 + record(b"http://a/ 192.0.2.1 20000101000000 text/html", b"page")
+    rows = [(1, good), (2, good + b"no record here\n"), (3, good[:-3])]
+    df = spark.createDataFrame(rows, "id long, content binary")
+    out = archives.archive_digests(spark, df, "id", str(tmp_path / "warc")).collect()
+    assert sorted((r.id, r.record_type, r.payload_bytes) for r in out if r.record_type != "metadata") == [(1, "response", 4), (2, "revisit", 4)]
+    assert sorted((r.id, r.payload_bytes, r.payload_digest) for r in out if r.record_type == "metadata") == [(2, None, None), (3, None, None)]
