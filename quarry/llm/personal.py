@@ -5,8 +5,12 @@ propose further stretches that look like an address or a number; boosted
 trees score each by its form and by what stands around it, and a threshold,
 set on candidates that the trees did not see, decides.
 
-The trees learn from candidates of a bounded sample of the documents; those
-that hold a fixed span are the examples to find. The trained trees become
+The trees learn what the fixed patterns miss: national numbers, spaced and
+spelled-out addresses. Their examples are written for the purpose, from
+``FORMS`` filled with digits and names, and from the addresses and numbers of
+a bounded sample of the documents, rewritten into such forms. Order numbers,
+dates, prices and the like are the counterexamples. Other candidates in the
+documents are of unknown kind and teach nothing. The trained trees become
 plain column expressions, so that all documents are scored in the scan.
 """
 
@@ -23,13 +27,13 @@ from pyspark.sql import functions as F
 from quarry.llm.spans import SPAN, find_spans, free_of, let, of_kind, replace_spans, written
 from quarry.session import materialize
 
-#: Documents (about as many) whose candidates the trees learn from.
+#: Documents (about as many) whose known data is rewritten into examples.
 TRAINING_DOCS = 20_000
+#: Examples made from ``FORMS`` (about as many).
+MADE_EXAMPLES = 12_000
 TREES, DEPTH = 10, 3
 #: Share of the chosen candidates that must be right on the held-out part.
 PRECISION = 0.98
-#: With fewer examples of either class, no candidates are added.
-LEAST_EXAMPLES = 50
 SEED = 17
 
 # Runs are possessive and start only where a match can start, so that no text
@@ -46,6 +50,23 @@ CANDIDATES = {
     "number": r"(?<![0-9])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,}+",
 }
 
+#: Forms of personal data (1) and of other things (0), with what stands before
+#: them. ``#`` is any digit, ``~`` a name.
+FORMS = {
+    1: (
+        ("", "call ", "Tel. ", "phone: ", "| ", "and "),
+        ("(0##) ###-####", "(###) ###-####", "0## ### ####", "0##-###-####", "###-###-####", "0### ######", "0## ## ## ## ##", "0#.##.##.##.##", "###.###.####",
+         "~ [at] ~ [dot] org", "~.~ (at) ~.com", "~## [at] ~.example.org", "~ @ ~.net", "~.~@ ~.example.com", "~(at)~(dot)com", "~ [at] ~ [dot] co [dot] uk"),
+    ),
+    0: (
+        ("", "order ", "No. ", "invoice: ", "| ", "and ", "on "),
+        ("#######", "########", "1#########", "##########", "############", "################", "20##-0#-1#", "20##-1#-0# 1#", "1#.0#.20##", "0#.1#.19##", "20##.0#.2#", "20##0#1#", "19##-20##",
+         "a#########", "#######f", "# ### ###", "##.###.###", "### ### ###", "978-#-##-######-#", "#.##.###.####",
+         "~@~", "~ @ ~", "# @ #.##", "## @ ##", "~ (at) ~", "~ [at] ~", "~@localhost"),
+    ),
+}
+NAMES = ("ann", "lee", "mail", "office", "j", "smith", "north", "web", "garcia", "box")
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -85,6 +106,10 @@ def features(span: Column) -> Column:
         says(value, r"^\+"), says(value, "@"), says(value, r"[a-z]\.[a-z]"), says(value, r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"),
         says(before, r"[\p{L}\p{N}]$"), says(after, r"^[\p{L}\p{N}]"),
         says(before, r"(?i)(tel|phone|fax|mail|call|card|contact|write)\S{0,4}\s*$"),
+        says(before, r"(?i)(order|invoice|item|isbn|no|nr|ref|id)\S{0,2}\s*$"),
+        says(value, r"(?i)[a-z0-9-](\.| ?[(\[]dot[)\]] ?)[a-z]{2,}$"),
+        says(value, r"^((19|20)[0-9]{2}[-. ][01]?[0-9][-. ][0-3]?[0-9]|[0-3]?[0-9][-. ][01]?[0-9][-. ](19|20)[0-9]{2})([^0-9]|$)"),
+        says(value, r"^\(?0"), says(value, r"[0-9][ ().-]+[0-9]{2,4}[ .-][0-9]{2,4}$"), says(value, r"^97[89]"), says(value, r"[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}$"),
     )
 
 
@@ -130,27 +155,45 @@ def _candidates(text: Column) -> Column:
     return F.concat(*(find_spans(text, kind, pattern) for kind, pattern in CANDIDATES.items()))
 
 
-def fit_candidates(docs: DataFrame, text: str = "text") -> CandidateModel:
-    """Train on the candidates of about ``TRAINING_DOCS`` documents.
+def made_examples(spark: SparkSession) -> DataFrame:
+    """Invented data in all ``FORMS``: ``label``, ``before``, ``value`` and ``after``."""
+    texts = lambda values: F.array(*map(F.lit, values))
+    forms = [
+        F.struct(F.lit(float(label)).alias("label"), texts(starts).alias("starts"), F.lit(form).alias("form"))
+        for label, (starts, all_) in FORMS.items() for form in all_
+    ]
+    pick = lambda i, size: F.pmod(F.xxhash64("id", "form", i), F.lit(size)).cast("int")
+    filled = F.transform(F.split("form", ""), lambda c, i: F.when(c == "#", pick(i, 10).cast("string")).when(c == "~", texts(NAMES)[pick(i, len(NAMES))]).otherwise(c))
+    rows = spark.range(0, MADE_EXAMPLES // len(forms), 1, 1).select("id", F.inline(F.array(*forms)))
+    before = F.col("starts")[F.pmod("id", F.size("starts")).cast("int")]
+    return rows.select("label", before.alias("before"), F.array_join(filled, "").alias("value"), F.lit(" now").alias("after"))
 
-    A third of them sets the thresholds. Without enough examples of either
-    class the model chooses nothing.
-    """
+
+def rewritten_examples(docs: DataFrame, text: str) -> DataFrame:
+    """An e-mail address and a phone number of each document in forms that the
+    fixed patterns miss, where they stood; columns as in :func:`made_examples`."""
+    known = fixed_spans(F.col(f"`{text}`"))
+    first = lambda spans, kind: F.slice(F.filter(spans, lambda s: s["kind"] == kind), 1, 1)
+    spans = docs.select(F.explode(let(known, lambda k: F.concat(first(k, "email"), first(k, "phone")))).alias("s")).select("s.*")
+    spelled = F.replace(F.replace("value", F.lit("@"), F.lit(" [at] ")), F.lit("."), F.lit(" [dot] "))
+    national = F.regexp_replace("value", r"^\+[0-9]{1,3}[ .-]*", "")
+    return spans.select(F.lit(1.0).alias("label"), "before", F.when(F.col("kind") == "email", spelled).otherwise(national).alias("value"), "after")
+
+
+def fit_candidates(docs: DataFrame, text: str = "text") -> CandidateModel:
+    """Train on made examples and on known data of about ``TRAINING_DOCS``
+    documents. A third of the examples sets the thresholds."""
     rows = max(docs.count(), 1)
-    some = docs.sample(min(1.0, TRAINING_DOCS / rows), seed=SEED).select(F.col(f"`{text}`").alias("text"))
+    some = docs.sample(min(1.0, TRAINING_DOCS / rows), seed=SEED)
+    written_out = made_examples(docs.sparkSession).unionByName(rewritten_examples(some, text))
+    begin = F.length("before")
     found = (
-        some.select(fixed_spans(F.col("text")).alias("fixed"), _candidates(F.col("text")).alias("spans"))
-        .select(F.explode("spans").alias("span"), "fixed")
-        .select(
-            F.col("span"),
-            F.exists("fixed", lambda t: (t["start"] < F.col("span.end")) & (F.col("span.start") < t["end"])).cast("double").alias("label"),
-            (F.xxhash64("span") % 3 == 0).alias("held_out"),
-        )
+        written_out.select("label", begin.alias("begin"), (begin + F.length("value")).alias("stop"), _candidates(F.concat("before", "value", "after")).alias("spans"))
+        .select("label", "begin", "stop", F.explode("spans").alias("span"))
+        .where("span.start < stop and begin < span.end")
+        .select("span", "label", (F.xxhash64("span") % 3 == 0).alias("held_out"))
     )
     examples = materialize(found, "candidates")
-    totals = dict(examples.where("not held_out").groupBy("label").count().collect())
-    if len(totals) < 2 or min(totals.values()) < LEAST_EXAMPLES:
-        return CandidateModel()
     vectors = examples.where("not held_out").select("label", array_to_vector(features(F.col("span"))).alias("features"))
     fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=SEED).fit(vectors)
     trees = [t.toDebugString.partition("\n")[2] for t in fitted.trees]

@@ -67,6 +67,19 @@ def test_candidates_add_what_looks_alike(spark):
     assert personal.redact(df.where("doc_id < 0")).count() == 0
 
 
+def test_forms_that_the_patterns_miss_are_found(spark):
+    # All data here is made up for the test.
+    private = [
+        "call (017) 555-7713 today", "Tel. 030 5550 7713.", "my number: 555-010-7713, evenings", "write to kim [at] example [dot] org please",
+        "kim.doe @ example.com", "ask kim(at)example(dot)net",
+    ]
+    other = ["order 4455667788 was sent", "on 2024-03-17 at noon", "since 17.03.2024", "invoice: 20240317", "meet @ noon", "3 @ 4.50 each", "key 9f1234567a"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(private + other)], "doc_id int, text string")
+    spans = {r.doc_id: [s.value for s in r.added_spans] for r in personal.personal_spans(df, personal.fit_candidates(df)).collect()}
+    assert [t for i, t in enumerate(private) if not spans[i]] == []
+    assert [t for i, t in enumerate(other, len(private)) if spans[i]] == []
+
+
 def test_trees_score_as_the_trained_model(spark):
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
