@@ -31,8 +31,11 @@ SIMILARITY = 0.8
 #: Least probability that a pair of just this similarity is compared.
 RECALL = 0.999
 TREES, DEPTH = 20, 8
-#: 5-grams of the texts that are compared in one block.
-BLOCK_GRAMS = 2_000_000
+#: 5-grams and texts of one block; two blocks are compared at a time.
+BLOCK_GRAMS = 1_000_000
+BLOCK_TEXTS = 8_000
+#: Texts that are held against all others of two blocks at once.
+TILE = 256
 SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (TREES, DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -87,51 +90,60 @@ def _gram_sets(texts: pa.Array) -> pa.Array:
     return pa.array([np.unique(g[a:b]).tobytes() for g, bounds in grams_of(texts) for a, b in zip(bounds, bounds[1:])], pa.binary())
 
 
-def _links(sets: list[np.ndarray]) -> np.ndarray:
-    """Which sets are similar enough, as a matrix."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = times[column] > 1
-    owner, column = owner[shared], (np.cumsum(times > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    both = np.zeros((len(sets), len(sets)), np.float32)
-    columns = int(column[-1]) + 1 if len(column) else 0
-    width = min(columns, max(64, (1 << 22) // len(sets)))
-    for low in range(0, columns, width or 1):
-        a, b = np.searchsorted(column, (low, low + width))
-        part = np.zeros((len(sets), width), np.float32)
-        part[owner[a:b], column[a:b] - low] = 1
-        both += part @ part.T
-    return both >= SIMILARITY * (sizes[:, None] + sizes[None, :] - both) - 1e-3
+class _GramTable:
+    """Which sets hold which values, for those values that several hold."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = times[column] > 1
+        owner = np.repeat(np.arange(len(sets)), self.sizes)[shared]
+        column = (np.cumsum(times > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        self.owner, self.column = owner[order], column[order]
+
+    def similar(self, rows: slice, others: slice) -> np.ndarray:
+        """Which of the sets ``rows`` are similar enough to which ``others``."""
+        both = np.zeros((rows.stop - rows.start, others.stop - others.start), np.float32)
+        columns = int(self.column[-1]) + 1 if len(self.column) else 0
+        width = min(columns, max(64, (1 << 22) // len(self.sizes)))
+        for low in range(0, columns, width or 1):
+            a, b = np.searchsorted(self.column, (low, low + width))
+            part = np.zeros((len(self.sizes), width), np.float32)
+            part[self.owner[a:b], self.column[a:b] - low] = 1
+            both += part[rows] @ part[others].T
+        return both >= SIMILARITY * (self.sizes[rows, None] + self.sizes[None, others] - both) - 1e-3
 
 
 def _compare(rows: list[dict]) -> tuple[list[bytes], list[int], list[bytes]]:
     """Texts of a group that have links, how many, and the smallest text that
     each hangs together with."""
     tree, left, right = rows[0]["tree"], rows[0]["left"], rows[0]["right"]
-    links = _links([np.frombuffer(r["grams"], np.uint64) for r in rows])
-    np.fill_diagonal(links, False)
-    if left != right:  # within one block, texts meet where it meets itself
-        side = np.array([r["block"] == left for r in rows])
-        links &= side[:, None] != side[None, :]
+    # Within one block, texts meet where it meets itself.
+    rows.sort(key=lambda r: (r["block"] != left, r["text_key"]))
+    border = sum(r["block"] == left for r in rows) if left != right else len(rows)
+    table = _GramTable([np.frombuffer(r["grams"], np.uint64) for r in rows])
     keys = np.array([r["prefixes"][:tree] for r in rows], np.int64).reshape(len(rows), tree)
-    for i in np.flatnonzero(links.any(1)):
-        partners = np.flatnonzero(links[i])
-        links[i, partners[(keys[partners] == keys[i]).any(1)]] = False
-    found = np.flatnonzero(links.any(1))
     names = sorted(range(len(rows)), key=lambda i: rows[i]["text_key"])
     low = np.empty(len(rows), np.int64)
     low[names] = np.arange(len(rows))
-    while True:
-        lower = low.copy()
-        for i in found:
-            lower[i] = min(lower[i], lower[links[i]].min())
-        if (lower == low).all():
-            break
-        low = lower
-    return [rows[i]["text_key"] for i in found], [int(links[i].sum()) for i in found], [rows[names[low[i]]]["text_key"] for i in found]
+    count = np.zeros(len(rows), np.int64)
+    for start in range(0, border, TILE):
+        own = slice(start, min(start + TILE, border))
+        others = slice(start if left == right else border, len(rows))
+        links = table.similar(own, others)
+        if left == right:  # each pair once
+            links = np.triu(links, 1)
+        for earlier in range(tree):
+            links &= keys[own, earlier, None] != keys[None, others, earlier]
+        count[own] += links.sum(1)
+        count[others] += links.sum(0)
+        for i in np.flatnonzero(links.any(1)):
+            joined = np.append(low[others][links[i]], low[start + i])
+            if joined.min() != joined.max():
+                low[np.isin(low, joined)] = joined.min()
+    found = np.flatnonzero(count)
+    return [rows[i]["text_key"] for i in found], count[found].tolist(), [rows[names[low[i]]]["text_key"] for i in found]
 
 
 def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +207,7 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = materialize(texts.groupBy("text_key").agg(F.first("size").alias("size"), F.first("prefixes").alias("prefixes")), "prefixes")
     placed = texts.select("text_key", "size", F.posexplode("prefixes").alias("tree", "prefix"))
     # A 5-gram begins at every sixth byte or so.
-    parts = F.ceil(F.sum("size") / (6 * BLOCK_GRAMS)).cast("int")
+    parts = F.ceil(F.greatest(F.sum("size") / (6 * BLOCK_GRAMS), F.count(F.lit(1)) / BLOCK_TEXTS)).cast("int")
     shared = placed.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n"), parts.alias("parts")).where("n > 1").drop("n")
     members = materialize(
         placed.join(shared, ["tree", "prefix"]).select("tree", "prefix", "text_key", F.pmod(F.xxhash64("text_key"), "parts").cast("int").alias("block"), "parts"),

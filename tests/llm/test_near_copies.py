@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,9 +34,10 @@ def made_up_texts():
     return texts + [None, "", " ", "one", "one", "long " * 30_000]
 
 
-@pytest.mark.parametrize("grams", [2_000_000, 40])
-def test_links_equal_all_pairs(spark, monkeypatch, grams):
-    monkeypatch.setattr(near_copies, "BLOCK_GRAMS", grams)
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_GRAMS": 40}, {"BLOCK_TEXTS": 2, "TILE": 3}, {"TILE": 2}])
+def test_links_equal_all_pairs(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(near_copies, name, limit)
     texts = made_up_texts()
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "root int, text string, links int")
     found = {bytes(r.text_key): r for r in near_copies.similar_texts(df).collect()}
@@ -64,3 +67,22 @@ def test_chains_hang_together(spark):
     rows = [(i, i - 1) for i in range(1, 40)] + [(101, 100)]
     roots = {r.n: r.root for r in near_copies.connected(spark.createDataFrame(rows, "n int, low int"), "n", "low").collect()}
     assert roots == {i: 0 for i in range(40)} | {100: 100, 101: 100}
+
+
+def test_memory_of_a_large_group():
+    """20,000 short near copies, compared in two blocks, as one task does it."""
+    base = np.arange(40, dtype=np.uint64)
+    rows = []
+    for i in range(20_000):
+        grams = base.copy()
+        grams[i % 40] = 1000 + i
+        rows.append({
+            "tree": 0, "left": 0, "right": 1, "block": i % 2, "text_key": i.to_bytes(4, "big"), "prefixes": [1], "grams": np.sort(grams).tobytes(),
+        })
+    tracemalloc.start()
+    keys, links, lows = near_copies._compare(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # 39 or 38 of 42 values shared: every text is linked to all of the other block.
+    assert len(keys) == 20_000 and set(links) == {10_000} and set(lows) == {bytes(4)}
+    assert peak < 300e6
