@@ -34,7 +34,7 @@ def made_up_texts():
     return texts + [None, "", " ", "one", "one", "long " * 30_000]
 
 
-@pytest.mark.parametrize("limits", [{}, {"BLOCK_GRAMS": 40}, {"BLOCK_TEXTS": 2, "TILE": 3}, {"TILE": 2}])
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_GRAMS": 40}, {"BLOCK_TEXTS": 2}])
 def test_links_equal_all_pairs(spark, monkeypatch, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(near_copies, name, limit)
@@ -69,6 +69,25 @@ def test_chains_hang_together(spark):
     assert roots == {i: 0 for i in range(40)} | {100: 100, 101: 100}
 
 
+@pytest.mark.parametrize("right", [0, 1])
+def test_tiles_change_nothing(monkeypatch, right):
+    rng = random.Random(3)
+    rows = []
+    for i in range(60):
+        grams = np.array(sorted({1000 * (i % 3) + n for n in range(30)} - {1000 * (i % 3) + rng.randrange(30) for _ in range(3)}), np.uint64)
+        rows.append({"tree": 1, "left": 0, "right": right, "block": i % 2 if right else 0, "text_key": bytes([i]), "prefixes": [i % 4, 1], "grams": grams.tobytes()})
+    found = []
+    for tile in (1, 7, 256):
+        monkeypatch.setattr(near_copies, "TILE", tile)
+        keys, links, lows = near_copies._compare(list(rows))
+        found.append(dict(zip(keys, zip(links, lows))))
+    sets = [set(np.frombuffer(r["grams"], np.uint64).tolist()) for r in rows]
+    near = lambda i, j: i != j and i % 4 != j % 4 and (not right or i % 2 != j % 2) and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])
+    want = {i: sum(near(i, j) for j in range(60)) for i in range(60)}
+    assert {k[0]: links for k, (links, _) in found[0].items()} == {i: n for i, n in want.items() if n}
+    assert found[0] == found[1] == found[2]
+
+
 def test_memory_of_a_large_group():
     """20,000 short near copies, compared in two blocks, as one task does it."""
     base = np.arange(40, dtype=np.uint64)
