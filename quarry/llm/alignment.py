@@ -27,12 +27,14 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from quarry.llm.dictionaries import numbered, one_list, read_numbers, text_blocks, with_dictionaries
+from quarry.llm.dictionaries import DICTIONARY, corpus_counts, numbered, one_list, pack_numbers, text_blocks, unpack_numbers, with_counts
 from quarry.llm.words import BASE, BASE_INVERSE, mix, powers
 from quarry.session import materialize
 
 #: Windows of more ids are aligned each time; so many others are remembered.
 LONGEST_REMEMBERED, REMEMBERED = 24, 100_000
+#: Bytes of text that are held as token ids at a time.
+BLOCK_BYTES = 4_000_000
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -183,48 +185,46 @@ def align_tokenizers(df: DataFrame, text: str, byte_level: str, pieces: str, kee
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
-        for number, batch in text_blocks(batches, "text"):
+        for number, batch in text_blocks(batches, "text", BLOCK_BYTES):
             encoded = [aligner.encode(t.as_py()) for t in batch["text"]]
             groups, n_groups, n_links, links = aligner.align(encoded)
             if digest:
                 groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-            keys, data, numbers = numbered(links)
+            keys, numbers = numbered(links)
             # A document counts once for each pair, however often it links it.
-            held = np.unique(np.repeat(np.arange(len(batch)), n_links) * max(len(keys), 1) + numbers) % max(len(keys), 1)
+            width = max(len(keys), 1)
+            held = np.unique(np.repeat(np.arange(len(batch)), n_links) * width + numbers) % width
             counts = [np.array([len(e[side]) for e in encoded], np.int64) for side in (0, 1)]
             rows = pa.StructArray.from_arrays([batch["row"], *map(pa.array, (*counts, n_groups.astype(np.int64), groups))], ["row", *NUMBERS, "groups"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), one_list(rows), one_list(pa.array(n_links.astype(np.int64))), one_list(pa.array(keys)), one_list(pa.array(np.bincount(held, minlength=len(keys)))), pa.array([data])],
-                ["block", "rows", "sizes", "keys", "times", "numbers"],
-            )
+            lists = [rows, n_links.astype(np.int64), keys, np.bincount(held, minlength=len(keys))]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), *map(one_list, lists), pa.array([pack_numbers(numbers)])], packed.names)
 
     texts = df.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col(f"`{text}`").alias("text"))
     row = T.StructType([T.StructField("row", texts.schema["row"].dataType), *(T.StructField(c, T.LongType()) for c in NUMBERS), T.StructField("groups", T.StringType())])
     packed = T.StructType([
-        T.StructField("block", T.LongType()), T.StructField("rows", T.ArrayType(row)),
-        *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("sizes", "keys", "times")), T.StructField("numbers", T.BinaryType()),
+        T.StructField("block", T.LongType()), T.StructField("rows", T.ArrayType(row)), T.StructField("sizes", T.ArrayType(T.LongType())), *DICTIONARY
     ])
     packs = materialize(texts.mapInArrow(pack, packed), "aligned")
-    pairs = packs.select(F.explode(F.arrays_zip("keys", "times")).alias("p")).groupBy(F.col("p.keys").alias("key")).agg(F.sum("p.times").alias("documents"))
-    pairs = materialize(pairs.withColumn("a", F.shiftright("key", 32)), "pairs")
-    # One row for each id of the vocabulary at most.
-    most = F.broadcast(pairs.groupBy("a").agg(F.max("documents").alias("most")))
-    known = pairs.join(most, "a").select("key", "documents", (F.col("documents") == F.col("most")).alias("best"))
-
-    def weigh(block: dict[str, pa.Array], entries: pa.Table) -> pa.Table:
-        numbers = read_numbers(block["numbers"][0].as_py(), len(entries))
+    counts = corpus_counts(packs)
+    # One row for each id of the first vocabulary at most.
+    most = counts.where("key is not null").groupBy(F.shiftright("key", 32).alias("a")).agg(F.max("times").alias("times")).toArrow()
+    highest = np.zeros(max(most["a"].to_pylist(), default=0) + 1, np.int64)
+    highest[most["a"].to_numpy()] = most["times"].to_numpy()
+
+    def weigh(block: dict[str, pa.Array], documents: np.ndarray) -> pa.Table:
         sizes = block["sizes"].flatten().to_numpy()
         borders = np.concatenate(([0], np.cumsum(sizes)))
+        numbers = unpack_numbers(block["numbers"][0].as_py(), borders[-1])
+        best = documents == highest[block["keys"].flatten().to_numpy() >> 32]
 
-        def total(column: str) -> np.ndarray:
-            values = entries[column].combine_chunks().cast(pa.int64()).to_numpy()
+        def total(values: np.ndarray) -> np.ndarray:
             return np.diff(np.concatenate(([0], np.cumsum(values[numbers], dtype=np.int64)))[borders])
 
-        return pa.table({"row": block["rows"].flatten(), "n_links": sizes, "n_best": total("best"), "count_sum": total("documents")})
+        return pa.table({"row": block["rows"].flatten(), "n_links": sizes, "n_best": total(best), "count_sum": total(documents)})
 
     weighed = T.StructType([T.StructField("row", row), *(T.StructField(c, T.LongType()) for c in ("n_links", "n_best", "count_sum"))])
-    # Blocks without a link have no dictionary, but their rows count as well.
-    return with_dictionaries(packs.drop("times"), known, weigh, weighed).select(
+    # Blocks without a link have an empty dictionary, but their rows count as well.
+    return with_counts(packs.drop("times"), counts, weigh, weighed).select(
         *(F.col("row.row")[c].alias(c) for c in keep), *(F.col("row")[c].alias(c) for c in NUMBERS), "n_links", "n_best", "count_sum", F.col("row.groups").alias("groups")
     )
 

@@ -1,11 +1,13 @@
 """A hidden Markov language model: how probable is each text?
 
 Each word is emitted by a latent state that depends on the one before. The
-model is trained by Baum-Welch: every block of texts gives the expected
-counts of its words and transitions, which are added up over all blocks. The
-emission table has a row for each word of the corpus and stays distributed;
-only the few transitions pass through the driver. A state's words are mixed
-with the overall word frequencies, which also give unseen words their share.
+model is trained by Baum-Welch: every task adds up the expected counts of its
+texts, and the sums over all tasks give the next round's probabilities.
+
+Every word of the corpus is counted. A frequent word has a probability of its
+own in each state; the rest appear there as one class, within which the counts
+decide. That bounds the table that all tasks need. A state's words are mixed
+with the overall frequencies, which also have a share for unseen words.
 
 A score is the exact likelihood of the whole text, summed over all paths
 through the states by the scaled forward recursion.
@@ -23,22 +25,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.dictionaries import numbered, one_list, read_numbers, text_blocks, with_dictionaries
-from quarry.llm.words import blocks
+from quarry.llm.dictionaries import DICTIONARY, corpus_counts, numbered, one_list, pack_numbers, text_blocks, unpack_numbers, with_counts
+from quarry.llm.words import blocks, mix
 from quarry.session import materialize
 
 STATES = 8
 ROUNDS = 5
+#: At most so many words, the most frequent ones, are no part of the class of rare words.
+FREQUENT = 100_000
 #: The share of a state's words that follow the overall frequencies.
 COMMON = 0.3
 #: At the start, a state is left so seldom, and its words differ by this much.
 STAY, CONTRAST = 0.95, 3.0
 #: In training, longer texts count as several; scores are of whole texts.
-STRETCH = 4096
+STRETCH = 512
+#: Words whose states are worked out at a time in training.
+SLICE = 250_000
 ADDED = 0.1
 #: The key of the end of a text; words have fingerprints as keys.
 END = 0
-SUMS = [f"s{i}" for i in range(STATES)]
+#: Words of the table of expected counts in one row.
+PART = 4096
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,28 +54,32 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, sizes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for block in blocks(pc.ascii_lower(batch["text"])):
             starts, ends, owners = block.words()
-            texts = len(block.offsets) - 1
-            counts = np.bincount(owners, minlength=texts)
+            counts = np.bincount(owners, minlength=len(block.offsets) - 1)
             hashes.append(np.insert(block.fingerprints(starts, ends).view(np.int64), np.cumsum(counts), END))
             sizes.append(counts + 1)
         sizes = np.concatenate(sizes)
-        keys, data, numbers = numbered(np.concatenate(hashes))
+        keys, numbers = numbered(np.concatenate(hashes))
         trains = ~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)
         times = np.bincount(numbers[np.repeat(trains, sizes)], minlength=len(keys))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), one_list(batch["row"]), one_list(pa.array(trains)), one_list(pa.array(sizes)), one_list(pa.array(keys)), one_list(pa.array(times)), pa.array([data])],
-            ["block", "rows", "trains", "sizes", "keys", "times", "numbers"],
-        )
+        lists = map(one_list, (batch["row"], trains, sizes, keys, times))
+        yield pa.RecordBatch.from_arrays([pa.array([number]), *lists, pa.array([pack_numbers(numbers)])], ["block", "rows", "trains", "sizes", *(f.name for f in DICTIONARY)])
 
 
 @dataclass
 class Model:
-    """All but the emission table: word totals, each state's total of expected
-    words, and the probabilities of first states and of moves."""
+    """Probabilities of classes of words, of first states and of moves.
+
+    Class 0 has the rare and the unseen words, and each frequent word is a
+    class; ``keys`` has their keys in ascending order.
+    """
 
     words: int
     different: int
-    totals: np.ndarray
+    keys: np.ndarray
+    #: The overall probability of each class.
+    overall: np.ndarray
+    #: The probability of each class as one of a state's own words.
+    own: np.ndarray
     first: np.ndarray
     moves: np.ndarray
 
@@ -76,13 +87,37 @@ class Model:
         """The overall probability of words that occur so many times."""
         return (times + ADDED) / (self.words + ADDED * (self.different + 1))
 
-    def emissions(self, entries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word of a dictionary: its count in training, its probability
-        as one of each state's own words, and its whole probability there."""
-        times = entries["times"].combine_chunks().fill_null(0).to_numpy()
-        own = np.column_stack([entries[s].combine_chunks().fill_null(0.0).to_numpy() for s in SUMS])
-        own *= (1 - COMMON) / np.maximum(self.totals, 1e-9)
-        return times, own, own + COMMON * self.frequencies(times)[:, None]
+    def classes(self, keys: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at + 1, 0) if len(self.keys) else np.zeros(len(keys), np.int64)
+
+    def emissions(self) -> np.ndarray:
+        return (1 - COMMON) * self.own + COMMON * self.overall[:, None]
+
+
+def _first_model(counts: DataFrame) -> Model:
+    """Overall frequencies, and states whose words differ a little: each word is
+    dealt out unevenly by its key, which is alike at every size of the corpus."""
+    words = counts.where("key is not null and times > 0").select("key", "times")
+    # Counts in steps of about a twentieth: some hundred rows.
+    steps = words.groupBy(F.floor(20 * F.log("times")).alias("step")).agg(F.min("times").alias("least"), F.count(F.lit(1)).alias("n"), F.sum("times").alias("times"))
+    steps = steps.orderBy(F.desc("step")).collect()
+    least, taken = None, 0
+    for step in steps:
+        taken += step.n
+        if taken > FREQUENT:
+            break
+        least = step.least
+    frequent = words.where(F.col("times") >= least if least else F.lit(False)).toArrow().sort_by("key")
+    keys, times = frequent["key"].to_numpy(), frequent["times"].to_numpy()
+    model = Model(sum(s.times for s in steps), sum(s.n for s in steps), keys, np.empty(0), np.empty(0), np.full(STATES, 1 / STATES), np.full((STATES, STATES), (1 - STAY) / (STATES - 1)))
+    np.fill_diagonal(model.moves, STAY)
+    own = model.frequencies(times)
+    model.overall = np.concatenate(([1 - own.sum()], own))
+    draws = [mix(keys.view(np.uint64) + np.uint64(s + 1)) / 2.0**64 for s in range(STATES)]
+    model.own = np.vstack((np.ones(STATES), np.exp(CONTRAST * np.column_stack(draws)))) * model.overall[:, None]
+    model.own /= model.own.sum(0)
+    return model
 
 
 def _stretches(sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,10 +135,11 @@ def _active(lengths: np.ndarray) -> np.ndarray:
     return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
 
 
-def expected_counts(words: np.ndarray, sizes: np.ndarray, emit: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected words, first states and moves of texts, given as the numbers of
-    all their words and their sizes, by the forward-backward recursion."""
-    starts, lengths = _stretches(sizes, STRETCH)
+def expected_counts(
+    words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, emit: np.ndarray, first: np.ndarray, moves: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected words, first states and moves of stretches of ``words``, the
+    longest first, by the forward-backward recursion."""
     active = _active(lengths)
     steps = np.concatenate(([0], np.cumsum(active)))
     # Step by step, the words of all sequences that are still going on.
@@ -153,46 +189,40 @@ def log10_likelihoods(words: np.ndarray, sizes: np.ndarray, emit: np.ndarray, fi
     return found[np.argsort(order)]
 
 
-def _train(texts: DataFrame, emissions: DataFrame, model: Model) -> DataFrame:
-    """One round: the expected counts of each word, and in rows without a key
-    those of the moves from each state and of the first states."""
-
-    def expect(block: dict[str, pa.Array], entries: pa.Table) -> pa.Table:
-        sizes, trains = (block[c].flatten().to_numpy(zero_copy_only=False) for c in ("sizes", "trains"))
-        words = read_numbers(block["numbers"][0].as_py(), len(entries))[np.repeat(trains, sizes)]
-        times, own, emit = model.emissions(entries)
-        sums = np.zeros((STATES + 1, STATES))
-        by_word = np.zeros((len(entries), STATES))
-        if len(words):
-            by_word, sums[STATES], sums[:STATES] = expected_counts(words, sizes[trains], emit, model.first, model.moves)
-        # What the overall frequencies explain teaches a state nothing about its own words.
-        by_word *= own / emit
-        held = np.flatnonzero(times)
-        table = np.concatenate((by_word[held], sums))
-        none = np.full(STATES + 1, -1)
-        place = np.concatenate((np.full(len(held), -1), np.arange(STATES + 1)))
-        keys = np.concatenate((entries["key"].to_numpy()[held], none))
-        return pa.table({
-            "place": pa.array(place, pa.int32()), "key": pa.array(keys, mask=place >= 0), "times": np.concatenate((times[held], 0 * none)),
-            **{s: table[:, i] for i, s in enumerate(SUMS)},
-        })
-
-    columns = ", ".join(f"{s} double" for s in SUMS)
-    found = with_dictionaries(texts, emissions, expect, f"place int, key long, times long, {columns}")
-    return found.groupBy("place", "key").agg(F.max("times").alias("times"), *(F.sum(s).alias(s) for s in SUMS))
-
-
-def _state_totals(emissions: DataFrame) -> np.ndarray:
-    return np.array(emissions.agg(*(F.coalesce(F.sum(s), F.lit(0.0)) for s in SUMS)).first(), float)
-
-
-def _first_emissions(words: DataFrame) -> DataFrame:
-    """Deal out each word's count over the states by its key: unevenly, so that
-    training has something to begin with, and alike at every size."""
-    draws = [F.exp(CONTRAST * F.pmod(F.xxhash64("key", F.lit(i)), F.lit(1 << 20)) / (1 << 20)) for i in range(STATES)]
-    drawn = words.withColumn("draws", F.array(*draws))
-    total = sum((F.col("draws")[i] for i in range(1, STATES)), F.col("draws")[0])
-    return drawn.select("key", "times", *((F.col("times") * F.col("draws")[i] / total).alias(s) for i, s in enumerate(SUMS)))
+def _train(packs: DataFrame, model: Model) -> Model:
+    """One round of Baum-Welch over all texts that are not held out."""
+    shared = packs.sparkSession.sparkContext.broadcast(model)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        emit = model.emissions()
+        # After the classes: a row for the moves from each state, and one for first states.
+        sums = np.zeros((len(emit) + STATES + 1, STATES))
+        for batch in batches:
+            for block in batch.to_struct_array():
+                sizes, trains, keys = (block[c].values.to_numpy(zero_copy_only=False) for c in ("sizes", "trains", "keys"))
+                words = model.classes(keys)[unpack_numbers(block["numbers"].as_py(), sizes.sum())][np.repeat(trains, sizes)]
+                starts, lengths = _stretches(sizes[trains], STRETCH)
+                parts = np.cumsum(lengths) // SLICE
+                for part in np.unique(parts):
+                    at = np.flatnonzero(parts == part)
+                    for place, found in zip((slice(0, len(emit)), -1, slice(len(emit), -1)), expected_counts(words, starts[at], lengths[at], emit, model.first, model.moves)):
+                        sums[place] += found
+        parts = [sums[i : i + PART].astype(np.float32).ravel() for i in range(0, len(sums), PART)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.list_(pa.float32()))], ["part", "sums"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.sum([row.values.to_numpy() for chunk in rows["sums"].chunks for row in chunk], 0, np.float64)
+        return pa.table({"part": rows["part"][:1], "sums": pa.array([total.astype(np.float32)], pa.list_(pa.float32()))})
+
+    schema = "part int, sums array<float>"
+    found = packs.select("trains", "sizes", "keys", "numbers").mapInArrow(expect, schema).groupBy("part").applyInArrow(add, schema).toArrow().sort_by("part")
+    sums = found["sums"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, STATES)
+    emit = model.emissions()
+    # What the overall frequencies explain teaches a state nothing about its own words.
+    own = sums[: len(emit)] * (1 - COMMON) * model.own / emit + 1e-9 * model.overall[:, None]
+    first, moves = sums[-1] + ADDED, sums[len(emit) : -1] + ADDED
+    return Model(model.words, model.different, model.keys, model.overall, own / own.sum(0), first / first.sum(), moves / moves.sum(1, keepdims=True))
 
 
 def score_texts(df: DataFrame, text: str, held_out: Column, keep: list[str]) -> DataFrame:
@@ -209,42 +239,37 @@ def score_texts(df: DataFrame, text: str, held_out: Column, keep: list[str]) ->
     row_type = texts.schema["row"].dataType
     packed = T.StructType([
         T.StructField("block", T.LongType()), T.StructField("rows", T.ArrayType(row_type)), T.StructField("trains", T.ArrayType(T.BooleanType())),
-        *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("sizes", "keys", "times")), T.StructField("numbers", T.BinaryType()),
+        T.StructField("sizes", T.ArrayType(T.LongType())), *DICTIONARY,
     ])
     packs = materialize(texts.mapInArrow(_pack, packed), "word-numbers")
-    words = packs.select(F.explode(F.arrays_zip("keys", "times")).alias("w")).groupBy(F.col("w.keys").alias("key")).agg(F.sum("w.times").alias("times"))
-    emissions = materialize(_first_emissions(words.where("times > 0")), "emissions")
-    known = emissions.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("words"), F.count(F.lit(1)).alias("different")).first()
-    moves = np.full((STATES, STATES), (1 - STAY) / (STATES - 1))
-    np.fill_diagonal(moves, STAY)
-    model = Model(known.words, known.different, _state_totals(emissions), np.full(STATES, 1 / STATES), moves)
-    sequences = packs.select("block", "trains", "sizes", "keys", "numbers")
-    for _ in range(ROUNDS if known.words else 0):
-        found = materialize(_train(sequences, emissions, model), "expected")
-        emissions = found.where("key is not null").drop("place")
-        # One row for each state, and one for the first states.
-        sums = np.array([[r[s] for s in SUMS] for r in found.where("key is null").orderBy("place").collect()]) + ADDED
-        model = Model(known.words, known.different, _state_totals(emissions), sums[STATES] / sums[STATES].sum(), sums[:STATES] / sums[:STATES].sum(1, keepdims=True))
-
-    def score(block: dict[str, pa.Array], entries: pa.Table) -> pa.Table:
+    counts = corpus_counts(packs)
+    model = _first_model(counts)
+    for _ in range(ROUNDS if model.words else 0):
+        model = _train(packs, model)
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
+    def score(block: dict[str, pa.Array], times: np.ndarray) -> pa.Table:
+        model = shared.value
         sizes = block["sizes"].flatten().to_numpy()
-        numbers = read_numbers(block["numbers"][0].as_py(), len(entries))
-        times, _, emit = model.emissions(entries)
+        numbers = unpack_numbers(block["numbers"][0].as_py(), sizes.sum())
+        classes = model.classes(block["keys"].flatten().to_numpy())
+        single = np.log10(model.frequencies(times))
+        within = np.where(classes == 0, single - np.log10(model.overall[0]), 0.0)
         starts = np.cumsum(sizes) - sizes
         return pa.table({
             "row": block["rows"].flatten(),
             "held_out": pc.invert(block["trains"].flatten()),
             "n_tokens": sizes,
             "n_known": np.add.reduceat((times > 0)[numbers].astype(np.int64), starts),
-            "base_score": np.add.reduceat(np.log10(model.frequencies(times))[numbers], starts),
-            "score": log10_likelihoods(numbers, sizes, emit, model.first, model.moves),
+            "base_score": np.add.reduceat(single[numbers], starts),
+            "score": np.add.reduceat(within[numbers], starts) + log10_likelihoods(classes[numbers], sizes, model.emissions(), model.first, model.moves),
         })
 
     scored = T.StructType([
         T.StructField("row", row_type), T.StructField("held_out", T.BooleanType()), T.StructField("n_tokens", T.LongType()),
         T.StructField("n_known", T.LongType()), T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType()),
     ])
-    return with_dictionaries(packs.drop("times"), emissions, score, scored).select(
+    return with_counts(packs.drop("times"), counts, score, scored).select(
         *(F.col("row")[c].alias(c) for c in keep), "held_out", "n_tokens", "n_known", F.lit(model.words).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
