@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,10 +109,13 @@ def broadcast_anti(df: DataFrame, lookup: DataFrame, on: str, lookup_col: str |
     right = lookup.select(F.col(lookup_col or on).alias("__key")).where(F.col("__key").isNotNull()).distinct()
     if broadcast:
         return df.join(F.broadcast(right), F.col(on) == F.col("__key"), "left_anti")
-    # Rows with a NULL key are kept without joining: in a shuffled join they
-    # would all meet in one task however many there are.
-    absent = df.where(F.col(on).isNotNull()).join(right, F.col(on) == F.col("__key"), "left_anti")
-    return absent.unionByName(df.where(F.col(on).isNull()))
+    # Rows with a NULL key match nothing, wherever they are: a second key, which
+    # differs among them alone, keeps them from meeting in one task.
+    spread = F.when(F.col(on).isNull(), F.xxhash64(*(F.col(f"`{c}`") for c in df.columns))).otherwise(F.lit(0))
+    salted = df.withColumn("__salt", spread)
+    right = right.withColumn("__none", F.lit(0).cast("long"))
+    found = salted.join(right, (F.col(on) == F.col("__key")) & (F.col("__salt") == F.col("__none")), "left_anti")
+    return found.drop("__salt")
 
 
 def pair_others(df: DataFrame, id_col: str, left: str = "left_id", right: str = "right_id") -> DataFrame:
@@ -186,6 +189,27 @@ def longest_per_group(df: DataFrame, key: str, col: str, length_col: str | None
     )
 
 
+def _counters(col: str, values: Sequence[str], predicate: str) -> list[Column]:
+    """For each listed value, the number of rows that equal or contain it."""
+    c = F.col(col)
+    hits = ((c == F.lit(v)) if predicate == "equals" else c.contains(F.lit(v)) for v in values)
+    return [F.count_if(F.coalesce(hit, F.lit(False))) for hit in hits]
+
+
+def observe_matches(
+    df: DataFrame, col: str, values: Sequence[str], predicate: str = "equals"
+) -> tuple[DataFrame, Observation]:
+    """Let the counters of :func:`count_matches` ride on another action.
+
+    Returns ``df`` unchanged but observed, and the observation. Once an action
+    (a write, say) has read all of the returned table, ``observation.get`` has
+    a count for each listed value; the table is not read a second time. Values
+    must differ.
+    """
+    observation = Observation()
+    return df.observe(observation, *(n.alias(v) for n, v in zip(_counters(col, values, predicate), values))), observation
+
+
 def count_matches(
     df: DataFrame,
     col: str,
@@ -201,11 +225,7 @@ def count_matches(
     nowhere. The scan ends in one global aggregate of ``len(values)`` sums,
     which is then unpivoted into rows.
     """
-    c = F.col(col)
-    aggs = []
-    for i, v in enumerate(values):
-        hit = (c == F.lit(v)) if predicate == "equals" else c.contains(F.lit(v))
-        aggs.append(F.count_if(F.coalesce(hit, F.lit(False))).alias(f"__n{i}"))
+    aggs = [n.alias(f"__n{i}") for i, n in enumerate(_counters(col, values, predicate))]
     totals = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(v).alias(key_name), F.col(f"__n{i}").alias(count_name))
                      for i, v in enumerate(values)])

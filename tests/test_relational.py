@@ -226,3 +226,28 @@ def test_student_schema_bind_quarantines_bad_semesters(spark, odd_dir, tmp_path)
     assert "" in texts and "6.0" in texts and " 4" not in texts and "08" not in texts
     nulls_kept = raw.where(F.col("semester").isNull()).count()
     assert out.where(F.col("semester").isNull()).count() == nulls_kept + bad.count()
+
+
+def test_counters_ride_on_a_write(spark, tmp_path):
+    df = spark.createDataFrame([("a",), ("ab",), ("a",), (None,), ("",)], "v string")
+    observed, counters = R.observe_matches(df, "v", ["a", "x"])
+    observed.write.parquet(str(tmp_path / "out"))
+    assert counters.get == {"a": 2, "x": 0} and spark.read.parquet(str(tmp_path / "out")).count() == 5
+    observed, counters = R.observe_matches(df, "v", ["a", "b"], predicate="contains")
+    assert observed.count() == 5 and counters.get == {"a": 3, "b": 1}
+
+
+@pytest.mark.parametrize("limit", ["-1", "10485760"])
+def test_shuffled_anti_join_reads_rows_once(spark, limit):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        df = spark.range(40).select(F.when(F.col("id") % 4 > 0, F.col("id") % 10).alias("k"), F.lit("x").alias("__key"), F.col("id"))
+        lookup = spark.createDataFrame([(1,), (2,), (None,), (1,)], "n long")
+        found = R.broadcast_anti(df.drop("__key"), lookup, "k", lookup_col="n")
+        assert found.columns == ["k", "id"]
+        assert sorted(r.id for r in found.collect()) == [i for i in range(40) if i % 4 == 0 or i % 10 not in (1, 2)]
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Range (0, 40") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
