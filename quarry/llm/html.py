@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: A quote opens a value only after an equals sign.
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
     re.S,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*["'][^"']*display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is no markup; it ends only at their own end tag.
@@ -44,12 +44,22 @@ DROPPED_NAMES = frozenset(
     "contentinfo cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter "
     "notice notices pagination popup promo related search share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Readers' comments, where a class says so; as an id these are chapters, too.
+COMMENT_CLASSES = frozenset("commentlist reactions replies respond responses".split())
+#: What else such a name may consist of. Another word makes it a name for
+#: something to read about: the search-box goes, but search-engines stay.
+PLAIN_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons cell col column container content desktop entry fixed form "
+    "global group holder icons inner item items js label left legal link links list main media message mobile module more news "
+    "outer overlay page panel part post posts primary reading right row secondary section sign signup site slot small sticky "
+    "stories story text thread toggle tools top trail unit up user widget widgets wrap wrapper zone".split()
+)
 #: Parts with these names can hold more text than the article. Only a frame
 #: around the page has its title inside, too.
 WORDY_NAMES = frozenset(
     "ad ads advert advertisement adverts comment comments consent cookie cookies disqus newsletter notice notices "
     "promo related sponsor sponsored".split()
-)
+) | COMMENT_CLASSES
 #: With one of these in its name, a header is that of the article.
 ARTICLE_NAMES = frozenset("article entry post story".split())
 KEPT = frozenset("html body main article".split())
@@ -83,21 +93,33 @@ class _Node:
         self.heading = int(tag[1]) if re.fullmatch("h[1-6]", tag) else NO_HEADING
 
 
-def _is_dropped(tag: str, attributes: str, inside: bool) -> bool:
+def _attributes(text: str) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _is_dropped(tag: str, attributes: dict[str, str], inside: bool) -> bool:
     if tag in KEPT:
         return False
-    return tag in DROPPED or (tag == "header" and not inside) or bool(attributes and HIDDEN.search(attributes))
+    hidden = "hidden" in attributes or "display:none" in re.sub(r"\s", "", attributes.get("style", "").lower())
+    return tag in DROPPED or (tag == "header" and not inside) or hidden
 
 
-def _names_against(tag: str, attributes: str, inside: bool) -> frozenset[str]:
+def _names_against(tag: str, attributes: dict[str, str], inside: bool) -> frozenset[str]:
     """The words that say that an element is no part of an article."""
-    form = frozenset(("form",) if tag == "form" else ())
-    if not attributes:
-        return form
-    names = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found))).lower()
-    words = frozenset(re.split(r"[\s_-]+", names))
-    against = words & DROPPED_NAMES
-    return form | (against - {"header"} if inside or words & ARTICLE_NAMES else against)
+    against = {"form"} if tag == "form" else set()
+    for attribute in ("class", "id", "role"):
+        if attribute == "id" and re.fullmatch("h[1-6]", tag):
+            continue  # made from the heading's text
+        listed = DROPPED_NAMES | COMMENT_CLASSES if attribute == "class" else DROPPED_NAMES
+        for name in attributes.get(attribute, "").split():
+            words = {w for w in re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if w.isalpha() and len(w) > 1}
+            found = words & listed
+            if words <= found | PLAIN_WORDS:
+                against |= found - {"header"} if inside or words & ARTICLE_NAMES else found
+    return frozenset(against)
 
 
 def _parse(page: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
@@ -172,8 +194,8 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
         if tag == "body" and len(open_) > 1 and open_[-1].tag == "head":
             leave(len(open_) - 1)
         node = open_[-1]
-        inside = articles > 0
-        child = _Node(tag, node, node.dropped or _is_dropped(tag, attributes, inside), _names_against(tag, attributes, inside))
+        inside, given = articles > 0, _attributes(attributes) if attributes else {}
+        child = _Node(tag, node, node.dropped or _is_dropped(tag, given, inside), _names_against(tag, given, inside))
         nodes.append(child)
         node.children.append(child)
         if tag not in VOID and len(open_) < MAX_DEPTH:

@@ -61,6 +61,24 @@ def test_comments_longer_than_the_article(element):
     assert main_text(f'<div class="ad">{LONG}</div><{element}><h1>Title</h1><p>Short</p></{element}>') == "Title\nShort"
 
 
+@pytest.mark.parametrize("part", [
+    "<section aria-label='The hidden cost'>{}</section>", "<div class='mb-4 hidden md:block'>{}</div>", "<section id='search-engines'>{}</section>",
+    "<h2 id='social-impact'>Impact</h2>{}", "<section id='related-work'>{}</section>", "<div class='share-price'>{}</div>", "<p title=it's>Don't lose this text</p>{}",
+])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_parts_whose_names_only_sound_like_boilerplate(part, element):
+    page = f"<body><{element}><h1>Title</h1><p>{LONG}</p><p>{LONG}!</p>{part.format(f'<p>{LONG}?</p>')}</{element}>"
+    extra = [t for t in ("Impact", "Don't lose this text") if t in part]
+    assert main_text(page) == "\n".join(["Title", LONG, f"{LONG}!", *extra, f"{LONG}?"])
+
+
+@pytest.mark.parametrize("name", ["commentlist", "responses", "user-comments", "comment-list js-thread"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_lists_of_comments(name, element):
+    page = f"<body><div><{element}><h1>Title</h1><p>{LONG}</p><p>{LONG}!</p></{element}><ol class='{name}'><li><p>{LONG}</p></li><li><p>{LONG}</p></li></ol></div>"
+    assert main_text(page) == f"Title\n{LONG}\n{LONG}!"
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("plain words", "plain words"), ("<p>", ""), ("<", "<"), ("a < b", "a < b"), ('<p class="x>open', "open"),
     ("<p>one</p></p></div>two", "one\ntwo"), ("<script>never closed <p>x</p>", ""), ("<!-- never closed <p>x</p>", ""), ("<nav>only</nav>", ""),
