@@ -4,7 +4,7 @@ from quarry.sources.csv import read_csv_inferred, read_csv_positional, read_csv_
 from quarry.sources.directory import list_files, read_table_directory
 from quarry.sources.jdbc import read_jdbc
 from quarry.sources.libsvm import parse_libsvm_lines, read_libsvm
-from quarry.sources.tables import generate_rows, read_named, read_table
+from quarry.sources.tables import generate_rows, read_json_lines, read_named, read_table, read_text_lines
 
 __all__ = [
     "generate_rows",
@@ -14,8 +14,10 @@ __all__ = [
     "read_csv_positional",
     "read_csv_raw",
     "read_jdbc",
+    "read_json_lines",
     "read_libsvm",
     "read_named",
     "read_table",
     "read_table_directory",
+    "read_text_lines",
 ]
