@@ -37,6 +37,8 @@ SPLIT_PATTERN = (
 #: anew beyond these sizes, which bounds memory and changes no result.
 MAX_PIECES = 600_000
 MAX_TRANSITIONS = 250_000
+#: Longer pieces are seldom seen again, and are not remembered.
+LONGEST_REMEMBERED = 64
 #: A rank above all others: this merge never happens.
 NEVER = 1 << 60
 #: Tokens joined at a time when a text is decoded.
@@ -212,6 +214,8 @@ class PieceIds(dict):
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
+        if len(piece) > LONGEST_REMEMBERED:
+            return array("i", self.transducer.encode(piece.encode())).tobytes()
         if 2 * len(self) >= MAX_PIECES:
             # What has not been asked for since the last time is forgotten.
             self.older = dict(self)

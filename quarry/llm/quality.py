@@ -267,11 +267,17 @@ def judge(rows: DataFrame, counts: str, by: list[str], fitted_on: DataFrame | No
 
 def keep_good(docs: DataFrame, text: str = "text", by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """The rows of ``docs`` that pass the limits and are no outliers, with
-    their columns as they were."""
-    counted = docs.select(*(F.col(f"`{c}`") for c in by), text_counts(F.col(f"`{text}`")).alias("_counts"))
-    vectors = materialize(counted, "counts")
-    judged = judge(docs.withColumn("_counts", text_counts(F.col(f"`{text}`"))), "_counts", list(by), vectors)
-    return judged.where("kept").select(*(F.col(f"`{c}`") for c in docs.columns))
+    their columns as they were, whatever their names.
+
+    NULL and empty texts have no words and go. Each text is counted once: the
+    rows are written with their counts, and the norms are fitted on these.
+    """
+    groups = [f"by{i}" for i in range(len(by))]
+    counted = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), text_counts(F.col(f"`{text}`")).alias("counts"), *(F.col(f"`{c}`").alias(g) for c, g in zip(by, groups))
+    )
+    kept = judge(materialize(counted, "counts"), "counts", groups).where("kept")
+    return kept.select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,8 @@ ASSIGN = NAME + r"""["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
 ACCESS = "AKIA[A-Z0-9]{16,}+"
 HEX = "(?<![0-9a-f])[0-9a-f]{24,}+"
 FIXED = ("assign", "access", "hex")
+#: What comes before a value that is assigned to a name.
+SETTING = r"""^(?i:password|passwd|secret|token|api_?key|private_?key|auth|credential|access_?key)["']?\x20*+[:=]\x20*+["']?"""
 
 #: Candidates that count only where their owner is the only one to hold them:
 #: tokens with a vendor's prefix, signed web tokens, and values of settings
@@ -46,7 +48,7 @@ def fixed_spans(text: Column) -> Column:
 
 def _secret(span: Column) -> Column:
     """The secret itself, without the name it is assigned to."""
-    return F.regexp_extract(span["value"], "[A-Za-z0-9+/_.-]++=*+$", 0)
+    return F.regexp_replace(span["value"], SETTING, "")
 
 
 def ownership(holdings: DataFrame) -> DataFrame:

@@ -61,7 +61,9 @@ def test_clean_texts_stay_and_junk_goes(spark):
         (1004, None, None, None, None),
     ]
     df = spark.createDataFrame(rows + junk, "doc_id int, text string, lang string, source string, distance int")
+    # Columns named like those that the judgement makes stay as they are.
+    df = df.withColumns({"distance": F.concat(F.lit("far "), "distance"), "kept": F.lit(None).cast("date"), "base_failed": F.col("doc_id"), "row": F.lit(1), "counts": F.lit(2)})
     kept = quality.keep_good(df)
-    assert kept.columns == df.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [r[0] for r in rows]
+    assert kept.schema.simpleString() == df.schema.simpleString()
+    assert sorted(map(str, kept.collect())) == sorted(map(str, df.where("doc_id < 1000").collect()))
     assert quality.keep_good(df.where("doc_id > 5000")).count() == 0

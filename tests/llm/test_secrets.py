@@ -3,7 +3,9 @@ made up for the tests."""
 
 from __future__ import annotations
 
+import hashlib
 import random
+import time
 import re
 
 from pyspark.sql import functions as F
@@ -70,3 +72,13 @@ def test_mirrored_texts_count_once(spark):
         assert [s.kind for s in out[i].live_spans] == ["assign", "hex", "prefixed"] and len(out[i].added_spans) == 1
     assert [s.kind for s in out[3].live_spans] == ["hex"]
     assert not any(out[i].live_spans for i in (4, 5, 6))
+
+
+def test_long_value_with_equals_signs(spark):
+    """A made-up value of a million characters; the value after its first sign counts whole."""
+    value = "a=b" * 350_000
+    df = spark.createDataFrame([(1, f"token = {value}", "x")], "doc_id int, text string, owner string")
+    start = time.monotonic()
+    span = secrets.secret_spans(df, "owner", "owner").first().fixed_spans[0]
+    assert span.digest == hashlib.sha256(value.encode()).hexdigest()
+    assert time.monotonic() - start < 60
