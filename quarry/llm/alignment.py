@@ -14,6 +14,7 @@ of a document are then weighed by these counts.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,18 +22,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from quarry.llm.bpe import SPLIT_PATTERN
 from quarry.llm.dictionaries import DICTIONARY, corpus_counts, numbered, one_list, pack_numbers, text_blocks, unpack_numbers, with_counts
 from quarry.llm.words import BASE, BASE_INVERSE, mix, powers
 from quarry.session import materialize
 
 #: Windows of more ids are aligned each time; so many others are remembered.
-LONGEST_REMEMBERED, REMEMBERED = 24, 100_000
+LONGEST_REMEMBERED, REMEMBERED = 24, 150_000
 #: Bytes of text that are held as token ids at a time.
 BLOCK_BYTES = 4_000_000
 
@@ -50,32 +52,54 @@ class Vocabulary:
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
-        self.sizes = np.array([len(t) for t in tokens])
+        self.lengths = [len(t) for t in tokens]
+        self.sizes = np.array(self.lengths)
         self.after_space = np.array([t[:1] == b" " for t in tokens])
 
     def spells(self, ids: list[int], text: bytes) -> bool:
         return b"".join(map(self.tokens.__getitem__, ids)) == text
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[str, int, list[int]]:
+def byte_level_ranks(model: str) -> dict[bytes, int]:
+    """The bytes and id of each token of a byte-level BPE tokenizer, given as JSON.
+
+    Ids have to rise in the order of merges, as they do in vocabularies from
+    training, so that they can stand for the ranks of merges. Special tokens
+    are left out.
+    """
+    given = json.loads(model)
+    vocabulary, symbols = given["model"]["vocab"], _byte_of_symbol()
+    merges = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in given["model"]["merges"]]
+    if given["pre_tokenizer"]["type"] != "ByteLevel" or given["normalizer"] or merges != sorted(merges):
+        raise ValueError("not a byte-level tokenizer whose ids follow its merges")
+    special = {t["content"] for t in given["added_tokens"]}
+    return {bytes(map(symbols.get, token)): i for token, i in vocabulary.items() if token not in special}
+
+
+def align_window(a: tuple[int, ...], b: tuple[int, ...], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, int, tuple[int, ...]]:
     """The groups of a window as text, their number, and its links, each with
     the first tokenizer's id in the upper half. Both sides span the same bytes."""
     groups, links = [], []
-    i = j = a_from = b_from = 0
+    i = j = 0
     a_end, b_end = a_sizes[a[0]], b_sizes[b[0]]
+    left, right = str(a[0]), str(b[0])
     while True:
         links.append(a[i] << 32 | b[j])
-        step = (a_end <= b_end), (b_end <= a_end)
-        i, j = i + step[0], j + step[1]
-        if step[0] and step[1]:
-            groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-            a_from, b_from = i, j
+        if a_end == b_end:
+            groups.append(f"{left}|{right}")
+            i, j = i + 1, j + 1
             if i == len(a):
-                return ";".join(groups), len(groups), links
-        if step[0]:
+                return ";".join(groups), len(groups), tuple(links)
+            a_end, b_end = a_end + a_sizes[a[i]], b_end + b_sizes[b[j]]
+            left, right = str(a[i]), str(b[j])
+        elif a_end < b_end:
+            i += 1
             a_end += a_sizes[a[i]]
-        if step[1]:
+            left += f",{a[i]}"
+        else:
+            j += 1
             b_end += b_sizes[b[j]]
+            right += f",{b[j]}"
 
 
 def _window_keys(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -89,35 +113,34 @@ class Aligner:
     """Encodes texts with both tokenizers and aligns the tokens."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
-        self.first = Tokenizer.from_str(byte_level.decode())
-        self.first.encode_special_tokens = True
+        ranks = byte_level_ranks(byte_level.decode())
+        self.first = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.second = SentencePieceProcessor(model_proto=pieces)
-        symbols = _byte_of_symbol()
-        names = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
-        # Special tokens are no byte-level names, and are never used here.
-        self.a = Vocabulary([bytes(map(symbols.get, t)) if all(c in symbols for c in t) else t.encode() for t in names])
+        names = {i: token for token, i in ranks.items()}
+        self.a = Vocabulary([names.get(i, b"") for i in range(max(names) + 1)])
         pieces_ = [(i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
         self.b = Vocabulary([bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces_])
-        self.known: dict[tuple, tuple[str, int, list[int]]] = {}
+        self.known: dict[tuple, tuple[str, int, tuple[int, ...]]] = {}
+        self.older: dict[tuple, tuple[str, int, tuple[int, ...]]] = {}
 
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """The ids of both; none if one of them changes the text."""
         if not text:
             return [], []
         spelled = " " + text
-        a = self.first.encode_batch_fast([spelled], add_special_tokens=False)[0].ids
+        a = self.first.encode_ordinary(spelled)
         b = self.second.encode(text, num_threads=1)
         data = spelled.encode()
         return (a, b) if self.a.spells(a, data) and self.b.spells(b, data) else ([], [])
 
-    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, list[int]]:
+    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, tuple[int, ...]]:
         found = self.known.get((a, b))
         if found is None:
-            found = align_window(a, b, self.a.sizes, self.b.sizes)
+            found = self.older.get((a, b)) or align_window(a, b, self.a.lengths, self.b.lengths)
             if len(a) + len(b) <= LONGEST_REMEMBERED:
                 if len(self.known) >= REMEMBERED:
-                    self.known.clear()
+                    # What has not been seen again since the last time is forgotten.
+                    self.known, self.older = {}, self.known
                 self.known[a, b] = found
         return found
 

@@ -10,10 +10,10 @@ from collections import Counter, defaultdict
 
 import pytest
 import sentencepiece
-import tiktoken
+import tokenizers
 
 from quarry.llm import alignment
-from quarry.llm.bpe import SPLIT_PATTERN, parse_ranks
+from quarry.llm.bpe import parse_ranks
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 FILES = [os.path.join(FOLDER, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -24,11 +24,13 @@ def plain():
     """Spans of both tokenizers' tokens, by other ways than the library's."""
     with open(os.path.join(FOLDER, "byte_bpe_50k.tiktoken")) as file:
         ranks = parse_ranks(file)
-    first = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    token = {i: t for t, i in ranks.items()}
+    first = tokenizers.Tokenizer.from_file(FILES[0])
+    first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_file=FILES[1])
 
     def spans(text):
-        a = [(i, first.decode_single_token_bytes(i)) for i in first.encode_ordinary(" " + text)]
+        a = [(i, token[i]) for i in first.encode(" " + text, add_special_tokens=False).ids]
         b = []
         for i in second.encode(text):
             piece = second.id_to_piece(i)
