@@ -3,9 +3,9 @@
 Whole texts are encoded by both. Where tokens of both end at the same byte and
 a token that begins with a space follows on either side, the text is cut: the
 windows between such anchors are mostly single words, and the same few recur
-all the time. Each different window is aligned once and remembered by its ids.
-Within a window, tokens that overlap are linked, and groups end wherever both
-tokenizers have a border.
+all the time. Each different window is aligned once and remembered by its ids: its
+groups end wherever both tokenizers have a border. Tokens that overlap are
+linked.
 
 A pair of ids counts once for every document in which it is linked; the pairs
 of a document are then weighed by these counts.
@@ -76,20 +76,18 @@ def byte_level_ranks(model: str) -> dict[bytes, int]:
     return {bytes(map(symbols.get, token)): i for token, i in vocabulary.items() if token not in special}
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, int, tuple[int, ...]]:
-    """The groups of a window as text, their number, and its links, each with
-    the first tokenizer's id in the upper half. Both sides span the same bytes."""
-    groups, links = [], []
+def align_window(a: tuple[int, ...], b: tuple[int, ...], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, int]:
+    """The groups of a window as text, and their number. Both sides span the same bytes."""
+    groups = []
     i = j = 0
     a_end, b_end = a_sizes[a[0]], b_sizes[b[0]]
     left, right = str(a[0]), str(b[0])
     while True:
-        links.append(a[i] << 32 | b[j])
         if a_end == b_end:
             groups.append(f"{left}|{right}")
             i, j = i + 1, j + 1
             if i == len(a):
-                return ";".join(groups), len(groups), tuple(links)
+                return ";".join(groups), len(groups)
             a_end, b_end = a_end + a_sizes[a[i]], b_end + b_sizes[b[j]]
             left, right = str(a[i]), str(b[j])
         elif a_end < b_end:
@@ -120,8 +118,8 @@ class Aligner:
         self.a = Vocabulary([names.get(i, b"") for i in range(max(names) + 1)])
         pieces_ = [(i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
         self.b = Vocabulary([bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces_])
-        self.known: dict[tuple, tuple[str, int, tuple[int, ...]]] = {}
-        self.older: dict[tuple, tuple[str, int, tuple[int, ...]]] = {}
+        self.known: dict[tuple, tuple[str, int]] = {}
+        self.older: dict[tuple, tuple[str, int]] = {}
 
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """The ids of both; none if one of them changes the text."""
@@ -133,7 +131,7 @@ class Aligner:
         data = spelled.encode()
         return (a, b) if self.a.spells(a, data) and self.b.spells(b, data) else ([], [])
 
-    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, tuple[int, ...]]:
+    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int]:
         found = self.known.get((a, b))
         if found is None:
             found = self.older.get((a, b)) or align_window(a, b, self.a.lengths, self.b.lengths)
@@ -159,22 +157,20 @@ class Aligner:
         anchors = np.append(self.a.after_space[a[a_at[:-1]]] & self.b.after_space[b[b_at[:-1]]], True)
         a_at, b_at = a_at[anchors], b_at[anchors]
         _, at, which = np.unique(_window_keys(a, a_at) + _window_keys(b, b_at) * BASE, return_index=True, return_inverse=True)
-        windows = [
-            self._window(tuple(a[i:j].tolist()), tuple(b[k:m].tolist()))
-            for i, j, k, m in zip(np.where(at, a_at[at - 1], 0), a_at[at], np.where(at, b_at[at - 1], 0), b_at[at])
-        ]
+        a_ids, b_ids = a.tolist(), b.tolist()
+        spans = (x.tolist() for x in (np.where(at, a_at[at - 1], 0), a_at[at], np.where(at, b_at[at - 1], 0), b_at[at]))
+        windows = [self._window(tuple(a_ids[i:j]), tuple(b_ids[k:m])) for i, j, k, m in zip(*spans)]
         texts = [w[0] for w in windows]
         groups = np.array([w[1] for w in windows])[which]
-        sizes = np.array([len(w[2]) for w in windows])
-        links = np.fromiter(chain.from_iterable(w[2] for w in windows), np.int64, sizes.sum())
-        # The links of every window in the texts, from those of the different windows.
-        counts = sizes[which]
-        ends = np.cumsum(counts)
-        links = links[np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - counts), counts) + np.arange(ends[-1])]
+        # Between two neighbouring ends, whichever side they are of, one token of each side overlaps.
+        ends = np.flatnonzero(in_a | in_b)
+        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+        last = np.concatenate(([0], a_ends))[np.concatenate(([0], np.cumsum(a_counts)))]
+        n_links = np.diff(np.searchsorted(ends, last, side="right"))
         borders = np.searchsorted(a_at, np.concatenate(([0], np.cumsum(a_counts))), side="right")
-        total = lambda of: np.diff(np.concatenate(([0], np.cumsum(of)))[borders])
+        n_groups = np.diff(np.concatenate(([0], np.cumsum(groups)))[borders])
         order = which.tolist()
-        return [";".join(map(texts.__getitem__, order[i:j])) for i, j in zip(borders, borders[1:])], total(groups), total(counts), links
+        return [";".join(map(texts.__getitem__, order[i:j])) for i, j in zip(borders, borders[1:])], n_groups, n_links, links
 
 
 @lru_cache(maxsize=1)
