@@ -23,7 +23,7 @@ from quarry.functions.scalars import (
 )
 from quarry.operators import relational as R
 from quarry.operators.profiling import column_overlaps, profile_columns
-from quarry.session import scratch_path
+from quarry.session import materialize, scratch_path
 from quarry.sources.tables import read_named
 
 # Marker written into missing text values by the fill demonstration.
@@ -336,3 +336,38 @@ def joinable_columns(spark: SparkSession, folder: str) -> DataFrame:
     tables = _registry_tables(spark, folder, ["courses", "students", "enrollments", "student_genes"])
     texts = {name: df.select(*(c for c, kind in df.dtypes if kind == "string")) for name, df in tables.items()}
     return column_overlaps(texts).where("struct(left_table, left_column) < struct(right_table, right_column)")
+
+
+def courses_taken_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of courses that the same students take, with their lift: how many
+    times more students take both than if they chose independently.
+
+    A student's courses meet only each other, so the pairs grow with the few
+    courses that one student takes, not with the students of a large course.
+    """
+    taken = read_named(spark, folder, "enrollments").select("student_id", "course_id").dropna().distinct()
+    taken = materialize(taken, "taken")
+    students = taken.select("student_id").distinct().agg(F.count(F.lit(1)).alias("n_all"))
+    sizes = taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("n"))
+    chosen = taken.groupBy("student_id").agg(F.array_sort(F.collect_list("course_id")).alias("courses"))
+    pairs = (
+        chosen.select("courses", F.posexplode("courses").alias("at", "course_a"))
+        .select("course_a", F.explode(F.expr("slice(courses, at + 2, size(courses))")).alias("course_b"))
+        .groupBy("course_a", "course_b").agg(F.count(F.lit(1)).alias("students_both"))
+    )
+    of = lambda side: sizes.select(F.col("course_id").alias(f"course_{side}"), F.col("n").alias(f"students_{side}"))
+    # ``students`` is one row.
+    found = pairs.join(of("a"), "course_a").join(of("b"), "course_b").crossJoin(students)
+    lift = F.col("students_both") * F.col("n_all").cast("double") / (F.col("students_a") * F.col("students_b"))
+    return found.select("course_a", "course_b", "students_a", "students_b", "students_both", lift.alias("lift"))
+
+
+COURSES_TAKEN_TOGETHER_SQL = """
+WITH taken AS (SELECT DISTINCT student_id, course_id FROM enrollments WHERE student_id IS NOT NULL AND course_id IS NOT NULL),
+sizes AS (SELECT course_id, count(*) AS n FROM taken GROUP BY course_id)
+SELECT a.course_id AS course_a, b.course_id AS course_b, any_value(sa.n) AS students_a, any_value(sb.n) AS students_b,
+  count(*) AS students_both, count(*) * (SELECT count(DISTINCT student_id) FROM taken)::DOUBLE / (any_value(sa.n) * any_value(sb.n)) AS lift
+FROM taken a JOIN taken b ON a.student_id = b.student_id AND a.course_id < b.course_id
+JOIN sizes sa ON sa.course_id = a.course_id JOIN sizes sb ON sb.course_id = b.course_id
+GROUP BY a.course_id, b.course_id
+"""
