@@ -66,15 +66,17 @@ def arc_records(content: bytes) -> Iterator[dict]:
     spaces, so fields count from the right. A line that can't be read, or a
     record that is cut short, ends the file with an ``error``.
     """
-    at, names = 0, ARC_FIELDS[1]
+    at, names, begun = 0, ARC_FIELDS[1], False
     while True:
         while content[at : at + 1] in (b"\n", b"\r"):
             at += 1
         if at >= len(content):
             return
         end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").strip()
-        if line.startswith("filedesc:"):
+        line = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").strip(" \r\n")
+        # Further on, this is a URL like any other.
+        first, begun = not begun, True
+        if first and line.startswith("filedesc:"):
             block = content[end + 1 :]
             names = ARC_FIELDS[2 if block.startswith(b"2") else 1]
             values = line.rsplit(" ", 1)
@@ -110,7 +112,7 @@ def warc_records(file: io.BufferedIOBase) -> Iterator[dict]:
         fields = {}
         while (line := file.readline()).strip():
             name, _, value = line.decode("utf-8", "replace").partition(":")
-            fields[name.lower()] = value.strip()
+            fields[name.lower()] = value.strip(" \t\r\n")
         length = int(fields["content-length"])
         block = file.read(length)
         if len(block) < length:

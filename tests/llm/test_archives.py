@@ -59,3 +59,10 @@ def test_unreadable_archives_leave_a_row(spark, tmp_path):
     out = archives.archive_digests(spark, df, "id", str(tmp_path / "warc")).collect()
     assert sorted((r.id, r.record_type, r.payload_bytes) for r in out if r.record_type != "metadata") == [(1, "response", 4), (2, "revisit", 4)]
     assert sorted((r.id, r.payload_bytes, r.payload_digest) for r in out if r.record_type == "metadata") == [(2, None, None), (3, None, None)]
+
+
+def test_urls_that_look_like_something_else():
+    record = lambda url: f"{url} 192.0.2.1 20090401123000 text/html 3\nabc\n".encode()
+    urls = ["\u00a0", "filedesc://other.arc", "http://a/b c"]
+    found = list(archives.arc_records(V1 + b"".join(map(record, urls))))
+    assert [r.get("url") for r in found] == urls and all(r["payload"] == b"abc" for r in found)
