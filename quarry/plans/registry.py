@@ -25,6 +25,7 @@ from quarry.operators import relational as R
 from quarry.operators.profiling import column_overlaps, profile_columns
 from quarry.session import materialize, scratch_path
 from quarry.sources.tables import read_named
+from quarry.streaming.distinct_counts import count_distinct_rows, latest_state
 
 # Marker written into missing text values by the fill demonstration.
 FILL_MARKER = "no_null_value"
@@ -371,3 +372,29 @@ FROM taken a JOIN taken b ON a.student_id = b.student_id AND a.course_id < b.cou
 JOIN sizes sa ON sa.course_id = a.course_id JOIN sizes sb ON sb.course_id = b.course_id
 GROUP BY a.course_id, b.course_id
 """
+
+
+def live_course_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrollments and students per course and month, from the registration
+    feed read as a stream: the state after all that has arrived.
+
+    Repeated deliveries count once and late ones always count. Rows without a
+    course do not.
+    """
+    schema = read_named(spark, folder, "enrollments").schema
+    # As a pattern, since a stream takes a plain path for a folder, and the table may be one file.
+    feed = spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/enrollments.parque[t]")
+    return latest_state(monthly_enrollments(feed))
+
+
+def monthly_enrollments(feed: DataFrame) -> DataFrame:
+    """The counts of :func:`live_course_enrollments` for any feed of enrollments."""
+    rows = feed.where("course_id is not null").select("student_id", "course_id", "credits", "enrolled_at")
+    groups = {"course_id": F.col("course_id"), "month": F.trunc("enrolled_at", "month")}
+    return count_distinct_rows(rows, groups, "student_id", "enrollments", "students")
+
+
+LIVE_COURSE_ENROLLMENTS_SQL = """
+SELECT course_id, CAST(date_trunc('month', enrolled_at) AS DATE) AS month, count(*) AS enrollments, count(DISTINCT student_id) AS students
+FROM (SELECT DISTINCT student_id, course_id, credits, enrolled_at FROM enrollments WHERE course_id IS NOT NULL) GROUP BY ALL
+"""

@@ -1,7 +1,6 @@
-"""Streaming entry points.
+"""Jobs on tables that keep growing, as streaming DataFrames.
 
-All jobs of this library read bounded tables. The counters of
-:func:`quarry.operators.relational.count_matches` also run unchanged on a
-streaming DataFrame (``spark.readStream``) with output mode ``complete``;
-see :func:`quarry.streaming.counters.stream_counts`.
+:mod:`quarry.streaming.distinct_counts` counts different rows of a feed that
+repeats itself and comes late. :mod:`quarry.streaming.counters` keeps the
+listed-value counters of :func:`quarry.operators.relational.count_matches`.
 """

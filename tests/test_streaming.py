@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from quarry.plans.registry import monthly_enrollments
 from quarry.streaming.counters import stream_counts
+from quarry.streaming.distinct_counts import latest_state
 
 
 def test_stream_counts_match_batch_counts(spark, small_dir, tmp_path):
@@ -19,3 +21,22 @@ def test_stream_counts_match_batch_counts(spark, small_dir, tmp_path):
         query.stop()
     want = {t: events.where(events.event_type == t).count() for t in ["purchase", "error", "refund"]}
     assert got == want
+
+
+def test_repeats_and_late_rows_across_batches(spark, tmp_path):
+    rows = [
+        ("s1", "A", "5", "2020-01-02 10:00:00.000001"),
+        ("s1", "A", "5", "2020-01-02 10:00:00.000002"),
+        ("s2", "A", None, "2020-02-01 00:00:00"),
+        (None, "A", None, "2020-01-31 23:59:59.999999"),
+        ("s1", None, "5", "2020-01-02 10:00:00"),
+        (None, "B", "5", "2020-03-01 00:00:00"),
+    ]
+    table = spark.createDataFrame(rows, "student_id string, course_id string, credits string, at string")
+    table = table.selectExpr("student_id", "course_id", "credits", "cast(at as timestamp_ntz) as enrolled_at")
+    # Every row is delivered three times, in files that are read one by one.
+    for _ in range(3):
+        table.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    feed = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
+    got = {(r.course_id, str(r.month)): (r.enrollments, r.students) for r in latest_state(monthly_enrollments(feed)).collect()}
+    assert got == {("A", "2020-01-01"): (3, 1), ("A", "2020-02-01"): (1, 1), ("B", "2020-03-01"): (1, 0)}
