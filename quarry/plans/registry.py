@@ -25,7 +25,7 @@ from quarry.operators import relational as R
 from quarry.operators.profiling import column_overlaps, profile_columns
 from quarry.session import materialize, scratch_path
 from quarry.sources.tables import read_named
-from quarry.streaming.distinct_counts import count_distinct_rows, latest_state
+from quarry.streaming.distinct_counts import DistinctCounts, count_distinct_rows, latest_state
 
 # Marker written into missing text values by the fill demonstration.
 FILL_MARKER = "no_null_value"
@@ -387,7 +387,7 @@ def live_course_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     return latest_state(monthly_enrollments(feed))
 
 
-def monthly_enrollments(feed: DataFrame) -> DataFrame:
+def monthly_enrollments(feed: DataFrame) -> DistinctCounts:
     """The counts of :func:`live_course_enrollments` for any feed of enrollments."""
     rows = feed.where("course_id is not null").select("student_id", "course_id", "credits", "enrolled_at")
     groups = {"course_id": F.col("course_id"), "month": F.trunc("enrolled_at", "month")}

@@ -40,3 +40,12 @@ def test_repeats_and_late_rows_across_batches(spark, tmp_path):
     feed = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
     got = {(r.course_id, str(r.month)): (r.enrollments, r.students) for r in latest_state(monthly_enrollments(feed)).collect()}
     assert got == {("A", "2020-01-01"): (3, 1), ("A", "2020-02-01"): (1, 1), ("B", "2020-03-01"): (1, 0)}
+
+
+def test_counts_of_a_feed_are_those_of_its_table(spark, small_dir, tmp_path):
+    table = spark.read.parquet(f"{small_dir}/enrollments.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "feed"))
+    feed = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
+    counts = monthly_enrollments(feed)
+    want = counts.of(table.where("course_id is not null"))
+    assert sorted(latest_state(counts).collect()) == sorted(want.collect())
