@@ -208,7 +208,11 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     placed = texts.select("text_key", "size", F.posexplode("prefixes").alias("tree", "prefix"))
     # A 5-gram begins at every sixth byte or so.
     parts = F.ceil(F.greatest(F.sum("size") / (6 * BLOCK_GRAMS), F.count(F.lit(1)) / BLOCK_TEXTS)).cast("int")
-    shared = placed.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n"), parts.alias("parts")).where("n > 1").drop("n")
+    # Near copies mostly meet again in many trees. The same texts need only the
+    # first tree where they meet, and their 5-grams are sent there alone.
+    same = [F.bit_xor(F.xxhash64("text_key", F.lit(i))).alias(f"same_{i}") for i in (0, 1)]
+    groups = placed.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n"), parts.alias("parts"), *same).where("n > 1")
+    shared = groups.groupBy("n", "same_0", "same_1").agg(F.min(F.struct("tree", "prefix", "parts")).alias("first")).select("first.*")
     members = materialize(
         placed.join(shared, ["tree", "prefix"]).select("tree", "prefix", "text_key", F.pmod(F.xxhash64("text_key"), "parts").cast("int").alias("block"), "parts"),
         "members",

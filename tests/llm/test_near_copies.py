@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import near_copies
+from quarry.session import materialize
 
 
 def gram_set(text):
@@ -105,3 +106,19 @@ def test_memory_of_a_large_group():
     # 39 or 38 of 42 values shared: every text is linked to all of the other block.
     assert len(keys) == 20_000 and set(links) == {10_000} and set(lows) == {bytes(4)}
     assert peak < 300e6
+
+
+def test_texts_are_sent_to_the_first_tree_where_they_meet(spark, monkeypatch):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("aeinrst") for _ in range(6)) for _ in range(400)]
+    texts = [" ".join(words), " ".join(words[:-1] + ["other"]), " ".join(words[::-1])]
+    written = {}
+
+    def keep(df, label):
+        written[label] = materialize(df, label)
+        return written[label]
+
+    monkeypatch.setattr(near_copies, "materialize", keep)
+    found = near_copies.similar_texts(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [r.links for r in found] == [1, 1]
+    assert written["members"].count() == 2
