@@ -2,9 +2,9 @@
 
 The merge ranks are compiled, state by state and only where texts lead, into
 a finite-state transducer over bytes. Its states hold every token boundary
-that can still be the last one, with the token before it. Each transition
-gives the token that ends there; the tokens since the last output are emitted
-as soon as only one boundary is left. No token is longer than the longest
+that can still be the last one, with the token before it. Each state gives
+the token that ends there; the tokens since the last output are emitted once
+a state with only one boundary has been passed. No token is longer than the longest
 vocabulary entry, so that lookahead is bounded.
 
 What makes this equal to merging by rank: a token sequence is the encoding
@@ -36,7 +36,9 @@ SPLIT_PATTERN = (
 #: Remembered pieces and transducer transitions of a worker; the tables start
 #: anew beyond these sizes, which bounds memory and changes no result.
 MAX_PIECES = 600_000
-MAX_TRANSITIONS = 250_000
+MAX_TRANSITIONS = 400_000
+#: Bytes of a piece that are read before tokens are put out.
+STRIDE = 64
 #: Longer pieces are seldom seen again, and are not remembered.
 LONGEST_REMEMBERED = 64
 #: A rank above all others: this merge never happens.
@@ -89,9 +91,12 @@ class MergeTransducer:
         start = ((0, -1),)
         self.states = [start]
         self.numbers = {start: 0}
+        #: The token that ends where each state is reached, and its length.
+        self.ended = [-1]
+        self.sizes = [0]
         #: States with one hypothesis: no token up to there can change any more.
         self.settled: set[int] = set()
-        self.moves: dict[int, tuple[int, int]] = {}
+        self.moves: dict[int, int] = {}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge gives ``token``; None if no merge does."""
@@ -122,16 +127,13 @@ class MergeTransducer:
     def _fits(self, before: int, token: int) -> bool:
         """Whether ``token`` can follow ``before``: no merge across their
         border comes first while either of them is being put together."""
-        if len(self.tokens[token]) > 1 and self._halves(self.tokens[token]) is None:
-            return False
-        if before < 0:
-            return True
         ok = self.pairs.get((before, token))
         if ok is None:
-            left, right = self._edge(before, 1), self._edge(token, 0)
-            i = j = 0
-            ok = True
-            while ok:
+            ok = len(self.tokens[token]) == 1 or self._halves(self.tokens[token]) is not None
+            if ok and before >= 0:
+                left, right = self._edge(before, 1), self._edge(token, 0)
+                i = j = 0
+            while ok and before >= 0:
                 (a, a_taken), (b, b_taken) = left[i], right[j]
                 across = self.ranks.get(a + b, NEVER)
                 # Of equal ranks, the merge further left comes first.
@@ -146,8 +148,8 @@ class MergeTransducer:
             self.pairs[before, token] = ok
         return ok
 
-    def _move(self, state: int, byte: int) -> tuple[int, int]:
-        """The next state, and the one token that can end at this byte."""
+    def _move(self, state: int, byte: int) -> int:
+        """The next state. One token alone can end at this byte."""
         grown = []
         ended = None
         for node, before in self.states[state]:
@@ -168,19 +170,22 @@ class MergeTransducer:
         if number is None:
             number = self.numbers[key] = len(self.states)
             self.states.append(key)
+            self.ended.append(ended)
+            self.sizes.append(len(self.tokens[ended]))
             if len(key) == 1:
                 self.settled.add(number)
-        move = self.moves[state << 8 | byte] = number, ended
-        return move
+        self.moves[state << 8 | byte] = number
+        return number
 
-    def _trace(self, ended: list[int]) -> list[int]:
-        """The tokens that lead to the last byte, given the one that ends at each."""
-        out, at = [], len(ended)
+    def _trace(self, path: list[int]) -> list[int]:
+        """The tokens that lead to the last byte, given the state after each."""
+        out, at = [], len(path)
         while at:
-            token = ended[at - 1]
-            out.append(token)
-            at -= len(self.tokens[token])
-        return out[::-1]
+            state = path[at - 1]
+            out.append(self.ended[state])
+            at -= self.sizes[state]
+        out.reverse()
+        return out
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself a token stays whole."""
@@ -192,16 +197,20 @@ class MergeTransducer:
         if len(self.pairs) > MAX_TRANSITIONS:
             self.pairs.clear()
         out: list[int] = []
-        ended: list[int] = []
+        path: list[int] = []
         state = 0
-        moves, settled = self.moves, self.settled
-        for byte in piece:
-            state, token = moves.get(state << 8 | byte) or self._move(state, byte)
-            ended.append(token)
-            if state in settled:
-                out += self._trace(ended)
-                ended.clear()
-        return out + self._trace(ended)
+        known = self.moves.get
+        for start in range(0, len(piece), STRIDE):
+            if start:
+                # What comes before the last settled state cannot change any more.
+                recent = range(len(path), max(len(path) - STRIDE, 0), -1)
+                if cut := next((at for at in recent if path[at - 1] in self.settled), 0):
+                    out += self._trace(path[:cut])
+                    del path[:cut]
+            for byte in piece[start : start + STRIDE]:
+                state = known(state << 8 | byte) or self._move(state, byte)
+                path.append(state)
+        return out + self._trace(path)
 
 
 class PieceIds(dict):
