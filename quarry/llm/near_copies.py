@@ -36,6 +36,8 @@ BLOCK_GRAMS = 1_000_000
 BLOCK_TEXTS = 8_000
 #: Texts that are held against all others of two blocks at once.
 TILE = 256
+#: Hash values that keys have before a join; each takes one bit.
+SLOTS = 1 << 24
 SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (TREES, DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -193,6 +195,21 @@ def connected(links: DataFrame, node: str, low: str) -> DataFrame:
             return roots.withColumnRenamed("a", node)
 
 
+def maybe_among(df: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
+    """All rows whose ``keys`` are among those of ``wanted``, and few others.
+
+    Every task gets one bit for each hash value of the wanted keys, which stay
+    a few megabytes for tables of any size. So most rows without a partner are
+    left out before they are sent to a join.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
+    word, place = F.shiftright("_slot", 6), F.pmod("_slot", F.lit(64)).cast("int")
+    bits = wanted.select(slot.alias("_slot")).select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("_bit"))
+    bits = bits.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    marked = df.withColumn("_slot", slot).join(F.broadcast(bits), word == F.col("_word"))
+    return marked.where(F.getbit("_bits", place) == 1).select(*df.columns)
+
+
 def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """The different texts that have near copies among the others.
 
@@ -213,12 +230,15 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     same = [F.bit_xor(F.xxhash64("text_key", F.lit(i))).alias(f"same_{i}") for i in (0, 1)]
     groups = placed.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n"), parts.alias("parts"), *same).where("n > 1")
     shared = groups.groupBy("n", "same_0", "same_1").agg(F.min(F.struct("tree", "prefix", "parts")).alias("first")).select("first.*")
+    shared = materialize(shared, "shared")
     members = materialize(
-        placed.join(shared, ["tree", "prefix"]).select("tree", "prefix", "text_key", F.pmod(F.xxhash64("text_key"), "parts").cast("int").alias("block"), "parts"),
+        maybe_among(placed, ["tree", "prefix"], shared).join(shared, ["tree", "prefix"]).select("tree", "prefix", "text_key", F.pmod(F.xxhash64("text_key"), "parts").cast("int").alias("block"), "parts"),
         "members",
     )
     needed = members.select("text_key").distinct()
-    sets = keyed.join(needed, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text_key", _gram_sets(F.col("text")).alias("grams"))
+    # Most texts have no near copy, and are not sent anywhere. Spark would put a
+    # semi join before the one that leaves them out.
+    sets = maybe_among(keyed, ["text_key"], needed).join(needed, "text_key").dropDuplicates(["text_key"]).select("text_key", _gram_sets(F.col("text")).alias("grams"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     meetings = members.withColumn("_other", other).select(
         "tree", "prefix", "text_key", "block", F.least("block", "_other").alias("left"), F.greatest("block", "_other").alias("right")

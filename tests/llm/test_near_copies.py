@@ -35,7 +35,7 @@ def made_up_texts():
     return texts + [None, "", " ", "one", "one", "long " * 30_000]
 
 
-@pytest.mark.parametrize("limits", [{}, {"BLOCK_GRAMS": 40}, {"BLOCK_TEXTS": 2}])
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_GRAMS": 40}, {"BLOCK_TEXTS": 2}, {"SLOTS": 1}])
 def test_links_equal_all_pairs(spark, monkeypatch, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(near_copies, name, limit)
@@ -122,3 +122,20 @@ def test_texts_are_sent_to_the_first_tree_where_they_meet(spark, monkeypatch):
     found = near_copies.similar_texts(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert [r.links for r in found] == [1, 1]
     assert written["members"].count() == 2
+
+
+def test_texts_without_near_copies_are_not_sent_to_the_join(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choice("aeinrst") for _ in range(6)) for _ in range(50)) for _ in range(300)]
+    texts.append(texts[0] + " more")
+    sent = []
+
+    def keep(df, keys, wanted, left_out=near_copies.maybe_among):
+        found = left_out(df, keys, wanted)
+        if "text" in df.columns:
+            sent.extend(r.text for r in found.select("text").collect())
+        return found
+
+    monkeypatch.setattr(near_copies, "maybe_among", keep)
+    assert near_copies.similar_texts(spark.createDataFrame([(t,) for t in texts], "text string")).count() == 2
+    assert sorted(sent) == sorted([texts[0], texts[-1]])
