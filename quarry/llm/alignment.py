@@ -1,11 +1,9 @@
 """How the tokens of two tokenizers correspond, over a whole corpus.
 
-Whole texts are encoded by both. Where tokens of both end at the same byte and
-a token that begins with a space follows on either side, the text is cut: the
-windows between such anchors are mostly single words, and the same few recur
-all the time. Each different window is aligned once and remembered by its ids: its
-groups end wherever both tokenizers have a border. Tokens that overlap are
-linked.
+Whole texts are encoded by both. Groups end wherever tokens of both end at the
+same byte, and tokens that overlap are linked. Both are worked out for some
+megabytes of text at a time, with arrays over all their tokens, so nothing has
+to be remembered from one text to the next.
 
 A pair of ids counts once for every document in which it is linked; the pairs
 of a document are then weighed by these counts.
@@ -18,7 +16,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +27,8 @@ from sentencepiece import SentencePieceProcessor
 
 from quarry.llm.bpe import SPLIT_PATTERN
 from quarry.llm.dictionaries import DICTIONARY, corpus_counts, numbered, one_list, pack_numbers, text_blocks, unpack_numbers, with_counts
-from quarry.llm.words import BASE, BASE_INVERSE, mix, powers
 from quarry.session import materialize
 
-#: Windows of more ids are aligned each time; so many others are remembered.
-LONGEST_REMEMBERED, REMEMBERED = 24, 150_000
 #: Bytes of text that are held as token ids at a time.
 BLOCK_BYTES = 4_000_000
 
@@ -52,12 +46,7 @@ class Vocabulary:
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
-        self.lengths = [len(t) for t in tokens]
-        self.sizes = np.array(self.lengths)
-        self.after_space = np.array([t[:1] == b" " for t in tokens])
-
-    def spells(self, ids: list[int], text: bytes) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids)) == text
+        self.sizes = np.array([len(t) for t in tokens])
 
 
 def byte_level_ranks(model: str) -> dict[bytes, int]:
@@ -76,35 +65,13 @@ def byte_level_ranks(model: str) -> dict[bytes, int]:
     return {bytes(map(symbols.get, token)): i for token, i in vocabulary.items() if token not in special}
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, int]:
-    """The groups of a window as text, and their number. Both sides span the same bytes."""
-    groups = []
-    i = j = 0
-    a_end, b_end = a_sizes[a[0]], b_sizes[b[0]]
-    left, right = str(a[0]), str(b[0])
-    while True:
-        if a_end == b_end:
-            groups.append(f"{left}|{right}")
-            i, j = i + 1, j + 1
-            if i == len(a):
-                return ";".join(groups), len(groups)
-            a_end, b_end = a_end + a_sizes[a[i]], b_end + b_sizes[b[j]]
-            left, right = str(a[i]), str(b[j])
-        elif a_end < b_end:
-            i += 1
-            a_end += a_sizes[a[i]]
-            left += f",{a[i]}"
-        else:
-            j += 1
-            b_end += b_sizes[b[j]]
-            right += f",{b[j]}"
-
-
-def _window_keys(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A fingerprint of each run of ids, given where the runs end."""
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((ids + 1).astype(np.uint64) * powers(BASE, len(ids)), dtype=np.uint64)))
-    starts = np.concatenate(([0], ends[:-1]))
-    return mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
+def _decimals(count: int) -> np.ndarray:
+    """A row for each number below ``count``: its digits after zero bytes, and a place for what follows it."""
+    width = len(str(count - 1))
+    places = np.arange(count)[:, None] // 10 ** np.arange(width - 1, -1, -1)
+    digits = np.where(places > 0, places % 10 + ord("0"), 0)
+    digits[0, -1] = ord("0")
+    return np.pad(digits.astype(np.uint8), ((0, 0), (0, 1)))
 
 
 class Aligner:
@@ -118,59 +85,51 @@ class Aligner:
         self.a = Vocabulary([names.get(i, b"") for i in range(max(names) + 1)])
         pieces_ = [(i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
         self.b = Vocabulary([bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces_])
-        self.known: dict[tuple, tuple[str, int]] = {}
-        self.older: dict[tuple, tuple[str, int]] = {}
+        self.decimals = _decimals(max(len(self.a.sizes), len(self.b.sizes)))
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of both; none if one of them changes the text."""
-        if not text:
-            return [], []
-        spelled = " " + text
-        a = self.first.encode_ordinary(spelled)
-        b = self.second.encode(text, num_threads=1)
-        data = spelled.encode()
-        return (a, b) if self.a.spells(a, data) and self.b.spells(b, data) else ([], [])
-
-    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int]:
-        found = self.known.get((a, b))
-        if found is None:
-            found = self.older.get((a, b)) or align_window(a, b, self.a.lengths, self.b.lengths)
-            if len(a) + len(b) <= LONGEST_REMEMBERED:
-                if len(self.known) >= REMEMBERED:
-                    # What has not been seen again since the last time is forgotten.
-                    self.known, self.older = {}, self.known
-                self.known[a, b] = found
-        return found
-
-    def align(self, encoded: list[tuple[list[int], list[int]]]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        if text:
+            spelled = " " + text
+            data = spelled.encode()
+            a = self.first.encode_to_numpy(spelled, disallowed_special=())
+            b = self.second.encode(text, num_threads=1)
+            # The first one can only leave bytes out; the second one may also write others.
+            if self.a.sizes[a].sum() == len(data) and b"".join(map(self.b.tokens.__getitem__, b)) == data:
+                return a, np.array(b, np.uint32)
+        return np.empty(0, np.uint32), np.empty(0, np.uint32)
+
+    def align(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
         """For each text its groups as text, their number and that of its
         links; and the links of all texts."""
-        a_counts, b_counts = (np.array([len(e[side]) for e in encoded]) for side in (0, 1))
-        a, b = (np.fromiter(chain.from_iterable(e[side] for e in encoded), np.int64) for side in (0, 1))
+        a, b = (np.concatenate([e[side] for e in encoded]) for side in (0, 1))
         if not len(a):
-            return [""] * len(encoded), a_counts, a_counts, a
+            none = np.zeros(len(encoded), np.int64)
+            return [b""] * len(encoded), none, none, none[:0]
         # Texts stand one after the other, so each begins after a shared end.
         a_ends, b_ends = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
         in_a, in_b = np.zeros((2, a_ends[-1] + 1), bool)
         in_a[a_ends] = in_b[b_ends] = True
-        a_at, b_at = np.flatnonzero(in_b[a_ends]) + 1, np.flatnonzero(in_a[b_ends]) + 1
-        anchors = np.append(self.a.after_space[a[a_at[:-1]]] & self.b.after_space[b[b_at[:-1]]], True)
-        a_at, b_at = a_at[anchors], b_at[anchors]
-        _, at, which = np.unique(_window_keys(a, a_at) + _window_keys(b, b_at) * BASE, return_index=True, return_inverse=True)
-        a_ids, b_ids = a.tolist(), b.tolist()
-        spans = (x.tolist() for x in (np.where(at, a_at[at - 1], 0), a_at[at], np.where(at, b_at[at - 1], 0), b_at[at]))
-        windows = [self._window(tuple(a_ids[i:j]), tuple(b_ids[k:m])) for i, j, k, m in zip(*spans)]
-        texts = [w[0] for w in windows]
-        groups = np.array([w[1] for w in windows])[which]
+        a_last, b_last = in_b[a_ends], in_a[b_ends]
+        # How many tokens there are up to the end of each group.
+        a_at, b_at = (np.concatenate(([0], np.flatnonzero(last) + 1)) for last in (a_last, b_last))
+        # Of each group, the first tokenizer's tokens are written before the second one's.
+        places = np.arange(len(a)) + np.repeat(b_at[:-1], np.diff(a_at)), np.arange(len(b)) + np.repeat(a_at[1:], np.diff(b_at))
+        ids, after = np.empty(len(a) + len(b), np.uint32), np.empty(len(a) + len(b), np.uint8)
+        for own, at, last, mark in zip((a, b), places, (a_last, b_last), b"|;"):
+            ids[at], after[at] = own, np.where(last, np.uint8(mark), np.uint8(ord(",")))
+        written = self.decimals[ids]
+        written[:, -1] = after
+        filled = written != 0
+        text = written[filled].tobytes()
         # Between two neighbouring ends, whichever side they are of, one token of each side overlaps.
         ends = np.flatnonzero(in_a | in_b)
-        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
-        last = np.concatenate(([0], a_ends))[np.concatenate(([0], np.cumsum(a_counts)))]
-        n_links = np.diff(np.searchsorted(ends, last, side="right"))
-        borders = np.searchsorted(a_at, np.concatenate(([0], np.cumsum(a_counts))), side="right")
-        n_groups = np.diff(np.concatenate(([0], np.cumsum(groups)))[borders])
-        order = which.tolist()
-        return [";".join(map(texts.__getitem__, order[i:j])) for i, j in zip(borders, borders[1:])], n_groups, n_links, links
+        links = a[np.cumsum(in_a)[ends - 1]].astype(np.int64) << 32 | b[np.cumsum(in_b)[ends - 1]]
+        a_counts, b_counts = (np.concatenate(([0], np.cumsum([len(e[side]) for e in encoded]))) for side in (0, 1))
+        n_links = np.diff(np.searchsorted(ends, np.concatenate(([0], a_ends))[a_counts], side="right"))
+        n_groups = np.diff(np.searchsorted(a_at, a_counts))
+        borders = np.concatenate(([0], np.cumsum(filled.sum(axis=1))))[a_counts + b_counts]
+        return [text[i : max(i, j - 1)] for i, j in zip(borders, borders[1:])], n_groups, n_links, links
 
 
 @lru_cache(maxsize=1)
@@ -208,13 +167,13 @@ def align_tokenizers(df: DataFrame, text: str, byte_level: str, pieces: str, kee
             encoded = [aligner.encode(t.as_py()) for t in batch["text"]]
             groups, n_groups, n_links, links = aligner.align(encoded)
             if digest:
-                groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+                groups = [hashlib.sha256(g).hexdigest() if g else "" for g in groups]
             keys, numbers = numbered(links)
             # A document counts once for each pair, however often it links it.
             width = max(len(keys), 1)
             held = np.unique(np.repeat(np.arange(len(batch)), n_links) * width + numbers) % width
             counts = [np.array([len(e[side]) for e in encoded], np.int64) for side in (0, 1)]
-            rows = pa.StructArray.from_arrays([batch["row"], *map(pa.array, (*counts, n_groups.astype(np.int64), groups))], ["row", *NUMBERS, "groups"])
+            rows = pa.StructArray.from_arrays([batch["row"], *map(pa.array, (*counts, n_groups.astype(np.int64))), pa.array(groups).cast(pa.string())], ["row", *NUMBERS, "groups"])
             lists = [rows, n_links.astype(np.int64), keys, np.bincount(held, minlength=len(keys))]
             yield pa.RecordBatch.from_arrays([pa.array([number]), *map(one_list, lists), pa.array([pack_numbers(numbers)])], packed.names)
 

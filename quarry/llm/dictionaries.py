@@ -48,7 +48,8 @@ def one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
 
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different keys, the most frequent first, and each key's number among them."""
-    own, numbers = np.unique(keys, return_inverse=True)
+    found = pa.array(keys).dictionary_encode()
+    own, numbers = found.dictionary.to_numpy(), found.indices.to_numpy()
     order = np.argsort(-np.bincount(numbers, minlength=len(own)), kind="stable")
     rank = np.empty(len(own), np.uint32)
     rank[order] = np.arange(len(own))

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -97,3 +98,19 @@ def test_only_texts_without_tokens(spark):
     found = alignment.align_tokenizers(df, "text", *FILES, keep=["id"])
     assert sorted(tuple(r) for r in found.collect()) == [(1, 0, 0, 0, 0, 0, 0, ""), (2, 0, 0, 0, 0, 0, 0, "")]
     assert alignment.align_tokenizers(df.where("id > 2"), "text", *FILES, keep=["id"]).count() == 0
+
+
+def test_no_memory_is_kept_for_words_seen_once():
+    files = []
+    for path in FILES:
+        with open(path, "rb") as file:
+            files.append(file.read())
+    aligner = alignment.Aligner(*files)
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choice("aeinrstlo") for _ in range(9)) for _ in range(1000)) for _ in range(30)]
+    tracemalloc.start()
+    for text in texts:
+        aligner.align([aligner.encode(text)])
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 1e6
