@@ -220,8 +220,10 @@ def similar_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     content = F.col(f"`{text}`")
     keyed = docs.select(text_key(content).alias("text_key"), content.alias("text"))
     size = F.octet_length("text")
-    texts = keyed.select("text_key", size.alias("size"), _prefixes(F.col("text")).alias("prefixes")).where("prefixes is not null")
-    texts = materialize(texts.groupBy("text_key").agg(F.first("size").alias("size"), F.first("prefixes").alias("prefixes")), "prefixes")
+    texts = keyed.select("text_key", size.alias("size"), _prefixes(F.col("text")).alias("prefixes"))
+    texts = texts.groupBy("text_key").agg(F.first("size").alias("size"), F.first("prefixes").alias("prefixes"))
+    # Asked any earlier, Spark would work out the prefixes twice, in twice as many Python workers.
+    texts = materialize(texts.where("prefixes is not null"), "prefixes")
     placed = texts.select("text_key", "size", F.posexplode("prefixes").alias("tree", "prefix"))
     # A 5-gram begins at every sixth byte or so.
     parts = F.ceil(F.greatest(F.sum("size") / (6 * BLOCK_GRAMS), F.count(F.lit(1)) / BLOCK_TEXTS)).cast("int")

@@ -139,3 +139,17 @@ def test_texts_without_near_copies_are_not_sent_to_the_join(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "maybe_among", keep)
     assert near_copies.similar_texts(spark.createDataFrame([(t,) for t in texts], "text string")).count() == 2
     assert sorted(sent) == sorted([texts[0], texts[-1]])
+
+
+def test_prefixes_are_worked_out_once(spark, monkeypatch, capsys):
+    plans = {}
+
+    def keep(df, label):
+        df.explain()
+        plans[label] = capsys.readouterr().out
+        return materialize(df, label)
+
+    monkeypatch.setattr(near_copies, "materialize", keep)
+    docs = spark.createDataFrame([("one two three",), ("",), (None,)], "text string")
+    assert near_copies.similar_texts(docs).count() == 0
+    assert plans["prefixes"].count("ArrowEvalPython") == 1
